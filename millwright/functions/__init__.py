@@ -14,6 +14,7 @@ from millwright.functions.time import (
     day_boundaries,
     elapsed_days_floor,
     elapsed_hours,
+    elapsed_minutes,
     hour_boundaries,
     minute_boundaries,
     month_start,
@@ -26,6 +27,7 @@ __all__ = [
     "day_boundaries",
     "elapsed_days_floor",
     "elapsed_hours",
+    "elapsed_minutes",
     "half_even",
     "hour_boundaries",
     "iavg",

@@ -67,6 +67,11 @@ def elapsed_hours(start: Column | str, end: Column | str) -> Column:
     return _elapsed_micros(_col(start), _col(end)).cast("double") / 3_600_000_000.0
 
 
+def elapsed_minutes(start: Column | str, end: Column | str) -> Column:
+    """Exact elapsed minutes from ``start`` to ``end`` as a double."""
+    return _elapsed_micros(_col(start), _col(end)).cast("double") / 60_000_000.0
+
+
 def month_start(d: Column | str) -> Column:
     """First day of the month of a date or timestamp, as a date."""
     return F.trunc(F.to_date(_col(d)), "month")
