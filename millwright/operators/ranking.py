@@ -78,6 +78,7 @@ def rank_rows(
     dense_rank: str | None = None,
     ntile: tuple[str, int] | None = None,
     lag: dict[str, str] | None = None,
+    count: str | None = None,
 ) -> DataFrame:
     """Add exact ranking columns to ``df`` without single-task windows.
 
@@ -86,6 +87,7 @@ def rank_rows(
     arbitrary but consistent order, so add a tie-breaking key if the result
     must be reproducible. ``lag`` maps an output name to a column whose
     value on the previous row (same partition, sort order) it receives.
+    ``count`` names a column holding the row count of the row's partition.
     """
     keys = _keys(order_by)
     parts = list(partition_by)
@@ -137,6 +139,8 @@ def rank_rows(
     if ntile:
         name, tiles = ntile
         out[name] = ntile_of(rn, F.col("_total"), tiles)
+    if count:
+        out[count] = F.col("_total").cast("long")
     for name in lag:
         out[name] = F.when(F.col("_lrn") == 1, F.col(f"_prev_{name}")).otherwise(
             F.col(f"_llag_{name}")
