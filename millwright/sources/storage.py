@@ -21,6 +21,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_dir(spark: SparkSession, path: str) -> bool:
+    p, fs = _fs(spark, path)
+    return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
+
+
 def list_names(spark: SparkSession, folder: str, prefix: str = "") -> list[str]:
     """Names of the entries of ``folder`` starting with ``prefix``, sorted."""
     p, fs = _fs(spark, folder)
