@@ -3,6 +3,7 @@
 from millwright.functions.numeric import (
     half_even,
     iavg,
+    mean_double,
     mean_half_up,
     pct,
     round_half_up,
@@ -31,6 +32,7 @@ __all__ = [
     "half_even",
     "hour_boundaries",
     "iavg",
+    "mean_double",
     "mean_half_up",
     "minute_boundaries",
     "month_start",

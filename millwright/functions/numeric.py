@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 # least 14 fractional digits in the quotient and a second rounding to 2 places
 # cannot be disturbed by the first.
 _OPERAND = "decimal(20,3)"
-_HUNDRED = F.lit(100).cast("decimal(3,0)")
 
 
 def _col(c: Column | str) -> Column:
@@ -25,7 +24,7 @@ def pct(numerator: Column | str, denominator: Column | str) -> Column:
     """100 * a / b rounded half up to 2 places as decimal(18,2); NULL when b = 0."""
     a = _col(numerator).cast(_OPERAND)
     b = _col(denominator).cast(_OPERAND)
-    ratio = F.when(b != 0, a * _HUNDRED / b)
+    ratio = F.when(b != 0, a * F.lit(100).cast("decimal(3,0)") / b)
     return F.round(ratio, 2).cast("decimal(18,2)")
 
 
@@ -48,6 +47,18 @@ def mean_half_up(
     return out.cast(type_ or f"decimal(18,{places})")
 
 
+def mean_double(total: Column | str, count: Column | str) -> Column:
+    """Mean of a decimal column as a double: exact decimal quotient, then one rounding.
+
+    ``total`` is a decimal sum with at most 3 fractional digits; the quotient
+    keeps 17 fractional digits before the cast, so no digits are lost the way
+    a decimal ``avg`` (scale + 4) loses them.
+    """
+    t = _col(total).cast("decimal(24,3)")
+    n = _col(count).cast("decimal(20,0)")
+    return F.when(n > 0, t / n).cast("double")
+
+
 def iavg(total: Column | str, count: Column | str) -> Column:
     """Integer mean truncated toward zero (``sum div count``); NULL for no values."""
     t = _col(total).cast("long")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from millwright.functions import day_boundaries, iavg, mean_half_up, month_start, pct
+from millwright.functions import day_boundaries, iavg, mean_double, mean_half_up, month_start, pct
 from millwright.operators.ranking import asc, desc, rank_rows
 from millwright.plans.common import count_when
 from millwright.sources.tables import PlantTables
@@ -100,7 +100,7 @@ def carrier_volume_rank(shipments: DataFrame) -> DataFrame:
     per_carrier = shipments.groupBy("carrier").agg(
         F.count(F.lit(1)).alias("total_shipments"),
         F.sum("shipped_quantity").alias("total_quantity"),
-        F.avg("shipped_quantity").cast("double").alias("average_shipment_quantity"),
+        mean_double(F.sum("shipped_quantity"), F.count("shipped_quantity")).alias("average_shipment_quantity"),
     )
     rank = F.dense_rank().over(Window.orderBy(F.col("total_quantity").desc_nulls_last()))
     return per_carrier.withColumn("carrier_rank", rank).orderBy(

@@ -11,6 +11,7 @@ from millwright.functions import (
     day_boundaries,
     hour_boundaries,
     iavg,
+    mean_double,
     mean_half_up,
     minute_boundaries,
     month_start,
@@ -289,7 +290,7 @@ def maintenance_cost_rank(maintenance_logs: DataFrame) -> DataFrame:
     per_machine = maintenance_logs.groupBy("machine_id").agg(
         F.count(F.lit(1)).alias("maintenance_jobs"),
         F.sum("cost").alias("total_maintenance_cost"),
-        F.avg("cost").cast("double").alias("average_maintenance_cost"),
+        mean_double(F.sum("cost"), F.count("cost")).alias("average_maintenance_cost"),
     )
     rank = F.rank().over(Window.orderBy(F.col("total_maintenance_cost").desc_nulls_last()))
     return per_machine.withColumn("cost_rank", rank).orderBy("cost_rank", "machine_id")
@@ -348,9 +349,9 @@ def machine_health_score(sensor_readings: DataFrame) -> DataFrame:
     stats = sensor_readings.groupBy("machine_id").agg(
         _exact_mean("temperature").alias("_t"),
         _exact_mean("vibration").alias("_v"),
-        F.avg("pressure").cast("double").alias("avg_pressure"),
-        F.avg("rpm").cast("double").alias("avg_rpm"),
-        F.avg("power_kw").cast("double").alias("avg_power_consumption_kw"),
+        mean_double(F.sum("pressure"), F.count("pressure")).alias("avg_pressure"),
+        mean_double(F.sum("rpm"), F.count("rpm")).alias("avg_rpm"),
+        mean_double(F.sum("power_kw"), F.count("power_kw")).alias("avg_power_consumption_kw"),
         F.count(F.lit(1)).alias("_rows"),
         count_when(F.col("is_anomaly") == 1).alias("_anomalies"),
     )
@@ -381,7 +382,7 @@ def machine_output_quartiles(production_logs: DataFrame) -> DataFrame:
     per_machine = production_logs.groupBy("machine_id").agg(
         F.sum("units_produced").alias("total_units_produced"),
         F.sum("downtime_minutes").alias("total_downtime_minutes"),
-        F.avg("units_produced").cast("double").alias("average_units_produced"),
+        mean_double(F.sum("units_produced"), F.count("units_produced")).alias("average_units_produced"),
     )
     units = F.col("total_units_produced").desc_nulls_last()
     return per_machine.withColumns(

@@ -5,7 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from millwright.functions import AS_OF, as_of_date, day_boundaries, iavg, mean_half_up, month_start, pct
+from millwright.functions import (
+    AS_OF,
+    as_of_date,
+    day_boundaries,
+    iavg,
+    mean_double,
+    mean_half_up,
+    month_start,
+    pct,
+)
 from millwright.operators.ranking import asc, desc, rank_rows
 from millwright.plans.common import count_when, whole
 from millwright.sources.tables import OPEN_PURCHASE, PlantTables
@@ -222,7 +231,7 @@ def monthly_purchase_volume(purchase_orders: DataFrame) -> DataFrame:
         .agg(
             F.count(F.lit(1)).alias("purchase_order_count"),
             F.sum("total_amount").alias("total_spend"),
-            F.avg("total_amount").cast("double").alias("average_order_value"),
+            mean_double(F.sum("total_amount"), F.count("total_amount")).alias("average_order_value"),
         )
         .orderBy("purchase_month")
     )

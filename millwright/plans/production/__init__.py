@@ -5,7 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from millwright.functions import AS_OF, as_of_date, day_boundaries, iavg, month_start, pct
+from millwright.functions import (
+    AS_OF,
+    as_of_date,
+    day_boundaries,
+    iavg,
+    mean_double,
+    month_start,
+    pct,
+)
 from millwright.plans.common import count_when, priority_order, whole
 from millwright.sources.tables import OPEN_PRODUCTION, PlantTables
 
@@ -33,7 +41,10 @@ def daily_output_moving_avg(production_logs: DataFrame) -> DataFrame:
     )
     last7 = Window.orderBy("log_date").rowsBetween(-6, 0)
     return daily.withColumn(
-        "seven_day_moving_avg_output", F.avg("daily_units_produced").over(last7).cast("double")
+        "seven_day_moving_avg_output",
+        mean_double(
+            F.sum("daily_units_produced").over(last7), F.count("daily_units_produced").over(last7)
+        ),
     ).orderBy("log_date")
 
 
@@ -272,7 +283,7 @@ def production_priority_mix(production_orders: DataFrame) -> DataFrame:
     per_priority = production_orders.groupBy("priority").agg(
         F.count(F.lit(1)).alias("total_orders"),
         F.sum("actual_quantity").alias("total_actual_quantity"),
-        F.avg("actual_quantity").cast("double").alias("average_actual_quantity"),
+        mean_double(F.sum("actual_quantity"), F.count("actual_quantity")).alias("average_actual_quantity"),
     )
     return per_priority.withColumn(
         "percentage_of_orders", pct("total_orders", F.sum("total_orders").over(whole()))
