@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -413,20 +415,33 @@ def machine_efficiency_rank(production_logs: DataFrame) -> DataFrame:
 
 
 def rolling_machine_temperature(sensor_readings: DataFrame) -> DataFrame:
-    """Daily mean temperature per machine with the mean of its last seven dates."""
+    """Daily mean temperature per machine with the mean of its last seven dates.
+
+    Daily means are kept to 21 fractional digits. A mean of repeating
+    decimals can land exactly on a half cent (62.075 from thirds); the
+    computed value then sits within 1e-21 of it, so a 1e-19 nudge away from
+    zero rounds such ties up without moving any other value across a cent.
+    """
     daily = (
         sensor_readings.groupBy("machine_id", F.to_date("reading_ts").alias("reading_date"))
-        .agg(_exact_mean("temperature").cast("decimal(30,18)").alias("_mean"))
+        .agg(
+            F.when(
+                F.count("temperature") > 0,
+                F.sum("temperature").cast("decimal(20,3)")
+                / F.count("temperature").cast("decimal(20,0)"),
+            ).alias("_mean")
+        )
         .filter(F.col("_mean").isNotNull())
     )
     last7 = Window.partitionBy("machine_id").orderBy("reading_date").rowsBetween(-6, 0)
+    rolling = F.avg("_mean").over(last7)
+    nudge = F.lit(Decimal("1E-19"))
+    rolling = F.when(rolling >= 0, rolling + nudge).otherwise(rolling - nudge)
     return daily.select(
         "machine_id",
         "reading_date",
         F.round("_mean", 2).cast("decimal(18,2)").alias("avg_temperature"),
-        F.round(F.avg("_mean").over(last7), 2).cast("decimal(18,2)").alias(
-            "rolling_7day_temperature"
-        ),
+        F.round(rolling, 2).cast("decimal(18,2)").alias("rolling_7day_temperature"),
     ).orderBy("machine_id", "reading_date")
 
 
