@@ -19,6 +19,7 @@ PACKAGES = (
     "millwright.plans.etl",
     "millwright.plans.ml",
     "millwright.plans.stewardship",
+    "millwright.streaming",
 )
 
 
