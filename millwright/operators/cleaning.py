@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -121,10 +121,18 @@ def fill_remaining(df: DataFrame, keep=(), skip=()) -> DataFrame:
     return df.withColumns(cols) if cols else df
 
 
-def first_per_key(df: DataFrame, key, order: list[Column]) -> DataFrame:
-    """Keep the first row of each key in the given order (exact repeats included)."""
-    w = Window.partitionBy(*key).orderBy(*order)
-    return df.withColumn("_first", F.row_number().over(w)).filter("_first = 1").drop("_first")
+def first_per_key(df: DataFrame, key, order: list[str]) -> DataFrame:
+    """Keep the first row of each key in the given order (exact repeats included).
+
+    A grouped ``min_by`` rather than a per-key window: the aggregation combines
+    map-side, so a key that holds a large share of the rows never has to be
+    gathered into one task.
+    """
+    others = [c for c in df.columns if c not in key]
+    first = df.groupBy(*key).agg(
+        F.min_by(F.struct(*others), F.struct(*[F.col(c) for c in order])).alias("_first")
+    )
+    return first.select(*key, *[F.col(f"_first.{c}").alias(c) for c in others]).select(*df.columns)
 
 
 def clean_table(
@@ -151,8 +159,7 @@ def clean_table(
     med_cols = [c for c in contract.median_fill if c in step.columns and c not in keep_null]
     step = fill_median(step, med_cols, medians)
     step = fill_remaining(step, keep=keep_null)
-    order = [F.col(INPUT_FILE), F.col(INPUT_ROW)]
-    deduped = first_per_key(step, contract.key, order)
+    deduped = first_per_key(step, list(contract.key), [INPUT_FILE, INPUT_ROW])
     return deduped.select(*[c for c in contract.column_names if c in deduped.columns])
 
 

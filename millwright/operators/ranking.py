@@ -79,6 +79,7 @@ def rank_rows(
     ntile: tuple[str, int] | None = None,
     lag: dict[str, str] | None = None,
     count: str | None = None,
+    running_sum: dict[str, str] | None = None,
 ) -> DataFrame:
     """Add exact ranking columns to ``df`` without single-task windows.
 
@@ -88,10 +89,13 @@ def rank_rows(
     must be reproducible. ``lag`` maps an output name to a column whose
     value on the previous row (same partition, sort order) it receives.
     ``count`` names a column holding the row count of the row's partition.
+    ``running_sum`` maps an output name to a column summed (NULLs skipped)
+    over the partition's rows up to and including this one.
     """
     keys = _keys(order_by)
     parts = list(partition_by)
     lag = lag or {}
+    running_sum = running_sum or {}
     order_exprs = [k.expr() for k in keys]
     range_exprs = [F.col(p).asc_nulls_first() for p in parts] + order_exprs
 
@@ -103,6 +107,12 @@ def rank_rows(
             "_lrank": F.rank().over(local_w),
             "_ldense": F.dense_rank().over(local_w),
             **{f"_llag_{out}": F.lag(src).over(local_w) for out, src in lag.items()},
+            **{
+                f"_lsum_{out}": F.sum(src).over(
+                    local_w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+                )
+                for out, src in running_sum.items()
+            },
         }
     )
 
@@ -111,6 +121,7 @@ def rank_rows(
         F.count(F.lit(1)).alias("_n"),
         F.max("_ldense").alias("_nd"),
         *[F.max_by(F.col(src), F.col("_lrn")).alias(f"_last_{out}") for out, src in lag.items()],
+        *[F.sum(src).alias(f"_gsum_{out}") for out, src in running_sum.items()],
     )
     before = Window.partitionBy(*parts).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy(*parts)
@@ -121,6 +132,7 @@ def rank_rows(
         F.coalesce(F.sum("_nd").over(before), F.lit(0)).alias("_off_dense"),
         F.sum("_n").over(whole).alias("_total"),
         *[F.lag(f"_last_{out}").over(prev_slice).alias(f"_prev_{out}") for out in lag],
+        *[F.sum(f"_gsum_{out}").over(before).alias(f"_osum_{out}") for out in running_sum],
     )
 
     cond = reduce(
@@ -141,6 +153,11 @@ def rank_rows(
         out[name] = ntile_of(rn, F.col("_total"), tiles)
     if count:
         out[count] = F.col("_total").cast("long")
+    for name in running_sum:
+        local_sum, earlier = F.col(f"_lsum_{name}"), F.col(f"_osum_{name}")
+        out[name] = F.when(local_sum.isNull() & earlier.isNull(), F.lit(None)).otherwise(
+            F.coalesce(local_sum, F.lit(0)) + F.coalesce(earlier, F.lit(0))
+        )
     for name in lag:
         out[name] = F.when(F.col("_lrn") == 1, F.col(f"_prev_{name}")).otherwise(
             F.col(f"_llag_{name}")

@@ -19,6 +19,7 @@ from millwright.functions import (
     month_start,
     pct,
 )
+from millwright.operators.ranking import asc, rank_rows
 from millwright.plans.common import count_when
 from millwright.sources.tables import PlantTables
 
@@ -117,24 +118,33 @@ def predictive_maintenance_risk(
 
 
 def maintenance_intervals(maintenance_logs: DataFrame) -> DataFrame:
-    """Days between consecutive completed maintenance jobs of each machine."""
-    completed = maintenance_logs.filter(F.col("status") == "Completed")
-    w = Window.partitionBy("machine_id").orderBy("start_time", "maintenance_log_id")
-    with_prior = completed.select(
-        "maintenance_log_id",
-        "machine_id",
-        "maintenance_type",
-        F.col("start_time").alias("maintenance_date"),
-        F.lag("start_time").over(w).alias("prior_maintenance_date"),
-        F.row_number().over(w).alias("_seq"),
+    """Days between consecutive completed maintenance jobs of each machine.
+
+    The previous job comes from the distributed ranking, so a machine with a
+    large share of the jobs is still spread over several tasks.
+    """
+    completed = maintenance_logs.filter(F.col("status") == "Completed").select(
+        "maintenance_log_id", "machine_id", "maintenance_type", "start_time"
+    )
+    ranked = rank_rows(
+        completed,
+        [asc("start_time"), asc("maintenance_log_id")],
+        partition_by=["machine_id"],
+        row_number="_seq",
+        lag={"prior_maintenance_date": "start_time"},
     )
     return (
-        with_prior.filter(F.col("_seq") > 1)
-        .withColumn(
-            "days_since_prior_maintenance",
-            day_boundaries("prior_maintenance_date", "maintenance_date"),
+        ranked.filter(F.col("_seq") > 1)
+        .select(
+            "maintenance_log_id",
+            "machine_id",
+            "maintenance_type",
+            F.col("start_time").alias("maintenance_date"),
+            "prior_maintenance_date",
+            day_boundaries("prior_maintenance_date", "start_time").alias(
+                "days_since_prior_maintenance"
+            ),
         )
-        .drop("_seq")
         .orderBy("machine_id", "maintenance_date", "maintenance_log_id")
     )
 
@@ -270,12 +280,17 @@ def process_stability(sensor_readings: DataFrame, machines: DataFrame) -> DataFr
 
 def mean_time_between_maintenance(maintenance_logs: DataFrame) -> DataFrame:
     """Truncated mean hours between consecutive maintenance starts per machine."""
-    w = Window.partitionBy("machine_id").orderBy("start_time", "maintenance_log_id")
-    gaps = maintenance_logs.select(
-        "machine_id",
-        hour_boundaries(F.lag("start_time").over(w), F.col("start_time")).alias("_hours"),
-        F.row_number().over(w).alias("_seq"),
-    ).filter(F.col("_seq") > 1)
+    starts = maintenance_logs.select("machine_id", "maintenance_log_id", "start_time")
+    ranked = rank_rows(
+        starts,
+        [asc("start_time"), asc("maintenance_log_id")],
+        partition_by=["machine_id"],
+        row_number="_seq",
+        lag={"_prior": "start_time"},
+    )
+    gaps = ranked.filter(F.col("_seq") > 1).select(
+        "machine_id", hour_boundaries("_prior", "start_time").alias("_hours")
+    )
     per_machine = gaps.groupBy("machine_id").agg(
         F.count(F.lit(1)).alias("maintenance_events"),
         iavg(F.sum("_hours"), F.count("_hours"))

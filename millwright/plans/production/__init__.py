@@ -14,6 +14,7 @@ from millwright.functions import (
     month_start,
     pct,
 )
+from millwright.operators.ranking import asc, rank_rows
 from millwright.plans.common import count_when, priority_order, whole
 from millwright.sources.tables import OPEN_PRODUCTION, PlantTables
 
@@ -176,18 +177,22 @@ def orders_at_risk(production_orders: DataFrame, as_of=AS_OF) -> DataFrame:
 
 
 def order_burn_up(production_logs: DataFrame) -> DataFrame:
-    """Running total of units produced per production order, one row per log."""
-    running = (
-        Window.partitionBy("production_order_id")
-        .orderBy("log_date", "production_log_id")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    """Running total of units produced per production order, one row per log.
+
+    The running sum comes from the distributed ranking, so one order with a
+    large share of the logs is summed in slices and stitched together.
+    """
+    logs = production_logs.select(
+        "production_log_id", "production_order_id", "log_date", "units_produced"
     )
-    return production_logs.select(
-        "production_log_id",
-        "production_order_id",
-        "log_date",
-        "units_produced",
-        F.sum("units_produced").over(running).alias("cumulative_units_produced"),
+    ranked = rank_rows(
+        logs,
+        [asc("log_date"), asc("production_log_id")],
+        partition_by=["production_order_id"],
+        running_sum={"cumulative_units_produced": "units_produced"},
+    )
+    return ranked.withColumn(
+        "cumulative_units_produced", F.col("cumulative_units_produced").cast("decimal(24,3)")
     )
 
 
