@@ -18,7 +18,14 @@ def read_raw_csv(
     missing-value tokens become NULL, and ``clean_table`` does the typing.
     A missing or empty table is an error.
     """
-    raw = spark.read.option("header", True).option("escape", '"').option("multiLine", True).csv(path)
+    raw = (
+        spark.read.option("header", True)
+        .option("escape", '"')
+        .option("multiLine", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
     if not raw.columns:
         raise ValueError(f"{path}: empty table")
     missing = [c for c in contract.column_names if c not in raw.columns and c not in contract.computed]
@@ -35,4 +42,12 @@ def read_raw_csv(
 def write_processed_csv(df: DataFrame, path: str) -> None:
     """Write a headed CSV folder (no index column); the folder must not exist yet."""
     visible = [c for c in df.columns if not c.startswith("_")]
-    df.select(*visible).write.mode("errorifexists").option("header", True).option("escape", '"').csv(path)
+    (
+        df.select(*visible)
+        .write.mode("errorifexists")
+        .option("header", True)
+        .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
