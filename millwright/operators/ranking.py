@@ -7,7 +7,10 @@ that key. ``rank_rows`` computes the same numbers as ``row_number``, ``rank``,
 
 1. Range-partition on (partition keys, sort keys). Spark samples the keys,
    so a hot partition key is cut into several slices, and equal full keys
-   always land in the same slice, which keeps ties together.
+   always land in the same slice, which keeps ties together. The slice id is
+   stored with the rows by a reliable checkpoint in the session's checkpoint
+   folder, so every later branch sees the same slices and the range shuffle
+   runs once, even if executors are lost.
 2. Rank inside each (slice, partition key) group with an ordinary window.
 3. Summarise each group (rows, distinct sort keys, last lag value) into a
    table with one row per group, and turn it into offsets with a window over
@@ -26,6 +29,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from millwright.session import ensure_checkpoint_dir
+
 _SLICE = "_rank_slice"
 
 
@@ -99,7 +104,12 @@ def rank_rows(
     order_exprs = [k.expr() for k in keys]
     range_exprs = [F.col(p).asc_nulls_first() for p in parts] + order_exprs
 
-    sliced = df.repartitionByRange(*range_exprs).withColumn(_SLICE, F.spark_partition_id())
+    ensure_checkpoint_dir(df.sparkSession)
+    sliced = (
+        df.repartitionByRange(*range_exprs)
+        .withColumn(_SLICE, F.spark_partition_id())
+        .checkpoint(eager=True)
+    )
     local_w = Window.partitionBy(_SLICE, *parts).orderBy(*order_exprs)
     local = sliced.withColumns(
         {

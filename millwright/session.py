@@ -35,6 +35,12 @@ def shared_dir(spark: SparkSession) -> str:
     return f"{folder.rstrip('/')}/{_PACKAGE_FOLDER}"
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Make sure ``DataFrame.checkpoint`` has a folder: the shared one."""
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(f"{shared_dir(spark)}/checkpoints")
+
+
 def stable_dir(spark: SparkSession, job: str, *inputs: str) -> str:
     """A folder that is the same for every run of ``job`` on the same inputs.
 

@@ -48,11 +48,9 @@ def test_matches_plain_windows(spark, rows, parts):
     assert sorted(got.collect()) == sorted(expected.collect())
 
 
-def test_global_ntile_spreads_over_range_slices(spark):
-    df = spark.range(0, 1000).withColumn("v", (F.col("id") * 7919) % 101)
+def test_global_ntile_over_many_partitions(spark):
+    df = spark.range(0, 1000, numPartitions=8).withColumn("v", (F.col("id") * 7919) % 101)
     ranked = rank_rows(df, [asc("v"), asc("id")], ntile=("q", 4), row_number="rn")
-    plan = ranked._jdf.queryExecution().executedPlan().toString()
-    assert "rangepartitioning" in plan.lower()
     counts = {r.q: r["count"] for r in ranked.groupBy("q").count().collect()}
     assert counts == {1: 250, 2: 250, 3: 250, 4: 250}
     assert ranked.agg(F.min("rn"), F.max("rn"), F.countDistinct("rn")).first() == (1, 1000, 1000)
