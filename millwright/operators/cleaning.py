@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from millwright.operators.quantiles import exact_quantiles
 from millwright.sources.tables import INPUT_FILE, INPUT_ROW, Contract, spark_type
 
 NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
@@ -92,13 +93,16 @@ def fill_constants(df: DataFrame, fills: dict[str, object]) -> DataFrame:
 def column_medians(df: DataFrame, columns) -> dict[str, float]:
     """Exact median of each column's non-null values (0 when all are NULL).
 
-    One aggregate; Spark's exact percentile keeps a count per distinct value,
-    so memory follows the number of distinct values, not rows.
+    The mean of the two middle values for an even count; see
+    ``quantiles.exact_quantiles`` for how it stays distributed.
     """
-    if not columns:
-        return {}
-    row = df.agg(*[F.median(F.col(c).cast("double")).alias(c) for c in columns]).first()
-    return {c: (row[c] if row[c] is not None else 0.0) for c in columns}
+    found = exact_quantiles(df, columns, [0.5])
+    return {c: (found[c][0] if found[c][0] is not None else 0.0) for c in columns}
+
+
+def drop_exact_duplicates(df: DataFrame) -> DataFrame:
+    """Rows equal in every column kept once."""
+    return df.dropDuplicates()
 
 
 def fill_median(df: DataFrame, columns, medians: dict[str, float] | None = None) -> DataFrame:

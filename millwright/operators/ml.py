@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from millwright.operators.cleaning import column_medians
+from millwright.operators.quantiles import exact_quantiles
 from millwright.operators.ranking import asc, rank_rows
 
 FEATURES = ("temperature", "vibration", "pressure", "rpm", "power_kw")
@@ -30,9 +31,6 @@ SEED = 42
 TEST_FRACTION = 0.2
 NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 
-# Distinct-value bound under which exact percentiles are taken in one aggregate.
-EXACT_PERCENTILE_DISTINCT_LIMIT = 1_000_000
-
 
 def numeric_columns(df: DataFrame) -> list[str]:
     return [f.name for f in df.schema.fields if isinstance(f.dataType, NUMERIC)]
@@ -205,25 +203,6 @@ def model_accuracy(predictions: DataFrame, label: str = LABEL) -> float:
     return float(row["a"]) if row["a"] is not None else math.nan
 
 
-def _exact_quantiles_by_rank(df: DataFrame, column: str, qs) -> list[float | None]:
-    """Interpolated quantiles of one column from distributed row numbers."""
-    values = df.select(F.col(column).cast("double").alias("v")).filter(F.col("v").isNotNull())
-    n = values.count()
-    if n == 0:
-        return [None for _ in qs]
-    wanted = sorted({int(math.floor(q * (n - 1))) + d for q in qs for d in (1, 2) if int(math.floor(q * (n - 1))) + d <= n})
-    ranked = rank_rows(values, [asc("v")], row_number="pos").filter(F.col("pos").isin(wanted))
-    at = {r["pos"]: r["v"] for r in ranked.collect()}
-    out = []
-    for q in qs:
-        h = q * (n - 1)
-        lo = int(math.floor(h))
-        a = at[lo + 1]
-        b = at.get(lo + 2, a)
-        out.append(a + (h - lo) * (b - a))
-    return out
-
-
 def describe_numeric(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """count, mean, sample std, min, interpolated p25/p50/p75 and max per numeric column.
 
@@ -248,14 +227,8 @@ def describe_numeric(df: DataFrame, columns: list[str] | None = None) -> DataFra
             )
         ]
     ).first()
-    small = [c for i, c in enumerate(names) if first[f"distinct__{i}"] <= EXACT_PERCENTILE_DISTINCT_LIMIT]
-    exact = {}
-    if small:
-        row = df.agg(*[F.percentile(F.col(c).cast("double"), list(qs)).alias(c) for c in small]).first()
-        exact = {c: (list(row[c]) if row[c] is not None else [None] * 3) for c in small}
-    for c in names:
-        if c not in exact:
-            exact[c] = _exact_quantiles_by_rank(df, c, qs)
+    distinct = {c: first[f"distinct__{i}"] for i, c in enumerate(names)}
+    exact = exact_quantiles(df, names, qs, distinct)
     rows = [
         (
             c,

@@ -77,3 +77,14 @@ def test_model_meets_held_out_floors_and_scores_every_row(spark, medium_dir):
     assert scored.count() == spark.read.parquet(f"{medium_dir}/sensor_readings.parquet").count()
     assert stats.agree >= 0.95 and stats.recall >= 0.6
     assert {r.prediction for r in scored.select("prediction").distinct().collect()} <= {0, 1}
+
+
+def test_high_cardinality_quantiles_take_the_distributed_path(spark, monkeypatch):
+    from millwright.operators import quantiles
+
+    monkeypatch.setattr(quantiles, "DISTINCT_LIMIT", 5)
+    values = [float((i * 37) % 101) for i in range(203)] + [None]
+    df = spark.createDataFrame([(v,) for v in values], "x double").repartition(4)
+    got = quantiles.exact_quantiles(df, ["x"], [0.25, 0.5, 0.9])["x"]
+    arr = np.array([v for v in values if v is not None])
+    assert got == [float(np.percentile(arr, q)) for q in (25, 50, 90)]
