@@ -8,6 +8,7 @@ from millwright.operators import features as fe
 from millwright.operators.cleaning import clean_table, cleaning_report, union_all
 from millwright.operators.kpis import kpi_summary
 from millwright.session import run_dir
+from millwright.sources.csv import read_raw_csv
 from millwright.sources.tables import CONTRACTS, LOAD_ORDER, PlantTables, read_table
 
 # Key column and the columns each enrichment adds, as its job reports them.
@@ -87,8 +88,12 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def clean_one(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    raw = read_table(spark, data_dir, name, with_input_order=True)
+def clean_one(spark: SparkSession, data_dir: str, name: str, source_format: str = "parquet") -> DataFrame:
+    """Read one raw table (Parquet ``<name>.parquet`` or CSV folder/file ``<name>.csv``) and clean it."""
+    if source_format == "csv":
+        raw = read_raw_csv(spark, f"{data_dir.rstrip('/')}/{name}.csv", CONTRACTS[name])
+    else:
+        raw = read_table(spark, data_dir, name, with_input_order=True)
     return clean_table(raw, CONTRACTS[name])
 
 
@@ -178,28 +183,31 @@ def run_cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all([cleaning_report(n, t.table(n)) for n in CLEANING_REPORT_TABLES])
 
 
-def run_etl(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+def run_etl(
+    spark: SparkSession, data_dir: str, out_dir: str, source_format: str = "parquet"
+) -> DataFrame:
     """Clean every table, write it, enrich nine, write them, then the KPI table.
 
-    Returns one row per written table: its name, raw and curated row counts
-    and where it was written.
+    ``source_format`` is ``parquet`` or ``csv`` (headed text feeds, typed by
+    the contracts). Returns one row per written table: its name, cleaned and
+    curated row counts and where it was written.
     """
     curated: dict[str, DataFrame] = {}
     for name in LOAD_ORDER:
-        curated[name] = write_table(clean_one(spark, data_dir, name), f"{out_dir}/cleaned/{name}")
+        cleaned = clean_one(spark, data_dir, name, source_format)
+        curated[name] = write_table(cleaned, f"{out_dir}/cleaned/{name}")
     enriched = enrich_all(curated)
     stored: dict[str, DataFrame] = {}
     for name in LOAD_ORDER:
         stored[name] = write_table(enriched[name], f"{out_dir}/curated/{name}")
     kpis = write_table(kpis_of(stored).coalesce(1), f"{out_dir}/curated/kpi_summary")
-    t = PlantTables(spark, data_dir)
     rows = [
-        (name, t.table(name).count(), stored[name].count(), f"{out_dir}/curated/{name}")
+        (name, curated[name].count(), stored[name].count(), f"{out_dir}/curated/{name}")
         for name in LOAD_ORDER
     ]
     rows.append(("kpi_summary", None, kpis.count(), f"{out_dir}/curated/kpi_summary"))
     return spark.createDataFrame(
-        rows, "table_name string, raw_rows bigint, curated_rows bigint, path string"
+        rows, "table_name string, cleaned_rows bigint, curated_rows bigint, path string"
     )
 
 
