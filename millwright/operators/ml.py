@@ -105,7 +105,7 @@ def median_fill_stage(medians: dict[str, float], features=FEATURES) -> SQLTransf
     return SQLTransformer(statement=f"SELECT *, {filled} FROM __THIS__")
 
 
-def anomaly_pipeline(
+def anomaly_estimator(
     medians: dict[str, float],
     features=FEATURES,
     label: str = LABEL,
@@ -132,7 +132,7 @@ def anomaly_pipeline(
 def train_anomaly_model(train: DataFrame, features=FEATURES, label: str = LABEL, **params) -> PipelineModel:
     """Fit the pipeline; medians come from the training rows only."""
     medians = column_medians(train, list(features))
-    return anomaly_pipeline(medians, features, label, **params).fit(train)
+    return anomaly_estimator(medians, features, label, **params).fit(train)
 
 
 def score_readings(model: PipelineModel, df: DataFrame) -> DataFrame:
