@@ -83,3 +83,22 @@ def test_cleaning_report_counts(spark):
     df = spark.createDataFrame(rows, "reading_id long, note string")
     got = {(r.column_name, r.issue): r.rows for r in cleaning_report("t", df).collect()}
     assert got == {("note", "null_filled"): 2, ("*", "exact_duplicate"): 1, ("reading_id", "key_duplicate"): 1}
+
+
+def test_clean_production_orders_matches_brute_force(spark, odd_dir):
+    raw = pq.read_table(f"{odd_dir}/production_orders.parquet").to_pandas()
+    zero = Decimal("0.000")
+    raw["planned_quantity"] = raw.planned_quantity.where(raw.planned_quantity.notna(), zero)
+    raw["actual_quantity"] = raw.actual_quantity.where(raw.actual_quantity.notna(), zero)
+    raw["status"] = raw.status.fillna("Unknown")
+    raw["priority"] = raw.priority.fillna("Medium")
+    for c in ["production_order_number"]:
+        raw[c] = raw[c].fillna("Unknown")
+    for c in ["customer_id", "item_id"]:
+        raw[c] = raw[c].fillna(0).astype("int64")
+    expected = raw.drop_duplicates().drop_duplicates(subset=["production_order_id"], keep="first")
+    got = etl.run_clean_production_orders(spark, odd_dir).toPandas()
+    cols = ["production_order_id", "customer_id", "planned_quantity", "actual_quantity", "status", "priority"]
+    a = sorted(map(tuple, got[cols].itertuples(index=False)))
+    b = sorted(map(tuple, expected[cols].itertuples(index=False)))
+    assert a == b
