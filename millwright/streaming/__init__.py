@@ -28,7 +28,7 @@ SENSOR_LATENESS = "10 days"
 
 
 def stream_table(
-    spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int = 1
+    spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int = 100
 ) -> DataFrame:
     """Read a plant table as a stream of its Parquet files, with the declared schema."""
     schema = CONTRACTS[name].schema()
