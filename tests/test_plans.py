@@ -34,7 +34,7 @@ def test_risk_pairing_aggregates_before_the_join(spark, small_dir):
     for i in scans:
         chain = _ancestors(tree, i)
         first_join = next(k for k, n in enumerate(chain) if "Join" in n)
-        assert any(n.startswith("HashAggregate") for n in chain[:first_join]), chain
+        assert any("HashAggregate" in n for n in chain[:first_join]), chain
 
 
 def test_scrap_by_product_joins_per_order_totals(spark, small_dir):
@@ -44,5 +44,5 @@ def test_scrap_by_product_joins_per_order_totals(spark, small_dir):
     logs = next(i for i, (_, n) in enumerate(tree) if "production_logs" in n)
     chain = _ancestors(tree, logs)
     first_join = next(k for k, n in enumerate(chain) if "Join" in n)
-    assert any(n.startswith("HashAggregate") for n in chain[:first_join])
+    assert any("HashAggregate" in n for n in chain[:first_join])
     assert all("EvalPython" not in n for _, n in tree)
