@@ -258,7 +258,10 @@ def label_correlation(df: DataFrame, label: str = LABEL, columns: list[str] | No
         both = x.isNotNull() & y.isNotNull()
         xm, ym = F.when(both, x), F.when(both, y)
         denom = F.stddev_samp(xm) * F.stddev_samp(ym)
-        exprs.append(F.try_divide(F.covar_samp(xm, ym), F.when(denom > 0, denom)).alias(f"r__{i}"))
+        r = F.try_divide(F.covar_samp(xm, ym), F.when(denom > 0, denom))
+        if c == label:
+            r = F.when(denom > 0, F.lit(1.0))
+        exprs.append(r.alias(f"r__{i}"))
     row = df.agg(*exprs)
     return _unpivot_one_row(row, names, ["r"]).select("column_name", F.col("r").cast("double"))
 

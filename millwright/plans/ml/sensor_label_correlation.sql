@@ -27,5 +27,5 @@ SELECT 'power_kw' AS column_name,
 FROM (SELECT power_kw::DOUBLE AS x, is_anomaly::DOUBLE AS y FROM sensor_readings WHERE power_kw IS NOT NULL AND is_anomaly IS NOT NULL)
 UNION ALL
 SELECT 'is_anomaly' AS column_name,
-       covar_samp(x, y) / nullif(stddev_samp(x) * stddev_samp(y), 0) AS r
-FROM (SELECT is_anomaly::DOUBLE AS x, is_anomaly::DOUBLE AS y FROM sensor_readings WHERE is_anomaly IS NOT NULL AND is_anomaly IS NOT NULL)
+       CASE WHEN stddev_samp(x) > 0 THEN 1.0::DOUBLE END AS r
+FROM (SELECT is_anomaly::DOUBLE AS x FROM sensor_readings WHERE is_anomaly IS NOT NULL)
