@@ -117,6 +117,15 @@ def audit_tables(tables: dict[str, DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
+def audit_summary(violations: DataFrame) -> DataFrame:
+    """Violating rows per table and rule, largest first."""
+    return (
+        violations.groupBy("table_name", "rule")
+        .agg(F.sum("rows").cast("long").alias("violating_rows"), F.count(F.lit(1)).alias("violations"))
+        .orderBy(F.col("violating_rows").desc(), "table_name", "rule")
+    )
+
+
 def conform_to_contract(df: DataFrame, contract: Contract) -> DataFrame:
     """Only the declared columns, in declared order and types; NaN becomes NULL.
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millwright.operators.orders import backfill_order_totals, sample_shippable_orders
-from millwright.operators.quality import audit_tables, delete_with_references
+from millwright.operators.quality import audit_summary, audit_tables, delete_with_references
 from millwright.session import run_dir
 from millwright.sources.publish import publish_tables
 from millwright.sources.tables import LOAD_ORDER, PlantTables
@@ -18,6 +18,11 @@ def run_plant_data_quality_audit(spark: SparkSession, data_dir: str) -> DataFram
     return audit_tables({name: t.table(name) for name in LOAD_ORDER})
 
 
+def run_plant_data_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Contract violations counted per table and rule."""
+    return audit_summary(run_plant_data_quality_audit(spark, data_dir))
+
+
 def run_publish_plant_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the twelve tables to a new serving folder and report the counts."""
     t = PlantTables(spark, data_dir)

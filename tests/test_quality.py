@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from millwright.operators.quality import (
     apply_defaults,
     assign_surrogate_keys,
+    audit_summary,
     audit_tables,
     check_table,
     delete_with_references,
@@ -105,3 +106,11 @@ def test_delete_cascades_sets_null_and_blocks(spark):
     out2, _ = delete_with_references(tables, "suppliers", suppliers)
     assert {(r.item_id, r.primary_supplier_id) for r in out2["inventory_items"].collect()} == {(7, None), (8, None)}
     assert out2["suppliers"].count() == 0
+
+
+def test_audit_summary_counts_rules(spark):
+    violations = spark.createDataFrame(
+        [("t", "a", "1", 1), ("t", "a", "2", 1), ("t", "b", "x", 3)], "table_name string, rule string, row_key string, rows long"
+    )
+    got = [(r.rule, r.violating_rows, r.violations) for r in audit_summary(violations).collect()]
+    assert got == [("b", 3, 1), ("a", 2, 2)]
