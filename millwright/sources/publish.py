@@ -6,8 +6,10 @@ small marker file that names it (the switch); readers use the newest
 committed version. A load that stops before its marker leaves the table as
 it was, so a restarted run loads it again without duplicates, and tables
 already committed are skipped unless the run reloads. Tables load parents
-first, every table is conformed and validated before anything is written,
-and each run records its per-table counts in an audit folder.
+first, every table is conformed and validated before anything is written
+(the run records a per-table, per-rule count of contract violations; rows are
+still published in full), and each run records its per-table counts in an
+audit folder.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millwright.operators.quality import apply_defaults
+from millwright.operators.quality import apply_defaults, audit_summary, audit_tables
 from millwright.sources import storage
 from millwright.sources.tables import CONTRACTS, LOAD_ORDER
 
@@ -49,6 +51,7 @@ def publish_tables(
     *,
     reload: bool = False,
     now: dt.datetime | None = None,
+    validate_rows: bool = True,
 ) -> DataFrame:
     """Publish ``tables`` under ``target``; returns rows inserted and after, per table and in total."""
     unknown = sorted(set(tables) - set(CONTRACTS))
@@ -59,6 +62,10 @@ def publish_tables(
     conformed = {name: apply_defaults(tables[name], CONTRACTS[name], now) for name in LOAD_ORDER if name in tables}
     for df in conformed.values():
         _ = df.schema
+    run = f"{target}/_audit/run-{_stamp()}"
+    if validate_rows:
+        violations = audit_summary(audit_tables(conformed))
+        violations.coalesce(1).write.mode("errorifexists").parquet(f"{run}/violations")
 
     rows = []
     for name in LOAD_ORDER:
@@ -78,7 +85,7 @@ def publish_tables(
         rows.append((name, written, written))
 
     audit = spark.createDataFrame(rows, AUDIT_SCHEMA)
-    audit.coalesce(1).write.mode("errorifexists").parquet(f"{target}/_audit/run-{_stamp()}")
+    audit.coalesce(1).write.mode("errorifexists").parquet(f"{run}/loads")
     total = audit.agg(
         F.lit("TOTAL").alias("table_name"),
         F.sum("rows_inserted").cast("long").alias("rows_inserted"),

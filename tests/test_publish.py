@@ -30,7 +30,12 @@ def test_first_run_skip_and_reload(spark, small_dir, tmp_path):
     again = _counts(publish_tables(spark, tables, target, reload=True))
     assert again == first
     assert read_serving_table(spark, target, "machines").count() == sizes["machines"]
-    assert len(storage.list_names(spark, f"{target}/_audit", "run-")) == 3
+    runs = storage.list_names(spark, f"{target}/_audit", "run-")
+    assert len(runs) == 3
+    loads = spark.read.parquet(f"{target}/_audit/{runs[0]}/loads")
+    assert loads.count() == len(LOAD_ORDER)
+    violations = spark.read.parquet(f"{target}/_audit/{runs[0]}/violations")
+    assert violations.filter("rule LIKE 'not_null:%'").count() > 0
 
 
 def test_restart_after_a_stop_matches_an_uninterrupted_run(spark, small_dir, tmp_path):
