@@ -39,22 +39,27 @@ def null_tokens_to_null(df: DataFrame, tokens=NULL_TOKENS) -> DataFrame:
     return df.withColumns(cols) if cols else df
 
 
-def coerce_numeric(df: DataFrame, columns: dict[str, str]) -> DataFrame:
-    """Cast text to the declared numeric types; unparseable values become NULL.
+def parse_text(column: str, type_: str) -> Column:
+    """Text column parsed to a declared numeric or temporal type; NULL when it does not parse.
 
-    Text goes through a wide decimal first, so ``'1.0'`` is a valid integer.
+    Numbers go through a wide decimal first, so ``'1.0'`` is a valid integer;
+    dates and timestamps accept ISO text.
     """
-    out = {}
-    for name, type_ in columns.items():
-        c = F.col(name)
-        if isinstance(df.schema[name].dataType, T.StringType):
-            wide = F.expr(f"try_cast(`{name}` AS decimal(38,10))")
-            target = spark_type(type_)
-            if isinstance(target, (T.IntegerType, T.LongType)):
-                c = F.when(wide == F.floor(wide), wide).cast(type_)
-            else:
-                c = wide.cast(type_)
-        out[name] = c
+    if type_ in ("date", "timestamp_ntz"):
+        return F.expr(f"try_cast(`{column}` AS {type_})")
+    wide = F.expr(f"try_cast(`{column}` AS decimal(38,10))")
+    if isinstance(spark_type(type_), (T.IntegerType, T.LongType)):
+        return F.when(wide == F.floor(wide), wide).cast(type_)
+    return wide.cast(type_)
+
+
+def coerce_numeric(df: DataFrame, columns: dict[str, str]) -> DataFrame:
+    """Cast text to the declared numeric types; unparseable values become NULL."""
+    out = {
+        name: parse_text(name, type_)
+        for name, type_ in columns.items()
+        if isinstance(df.schema[name].dataType, T.StringType)
+    }
     return df.withColumns(out) if out else df
 
 
@@ -77,7 +82,7 @@ def coerce_flag(df: DataFrame, columns) -> DataFrame:
 def coerce_dates(df: DataFrame, columns: dict[str, str]) -> DataFrame:
     """Cast ISO text to dates or zone-free timestamps; unparseable values become NULL."""
     out = {
-        name: F.expr(f"try_cast(`{name}` AS {type_})")
+        name: parse_text(name, type_)
         for name, type_ in columns.items()
         if isinstance(df.schema[name].dataType, T.StringType)
     }
@@ -211,5 +216,40 @@ def cleaning_report(name: str, df: DataFrame, key: str | None = None) -> DataFra
     )
 
 
+def coercion_report(name: str, df: DataFrame, contract: Contract) -> DataFrame:
+    """Text values that cleaning cannot parse into their declared type.
+
+    Rows ``(table_name, column_name, issue, rows)`` with issue
+    ``failed_number`` or ``failed_date`` and rows > 0, for string columns the
+    contract declares numeric or temporal; typed input has none.
+    """
+    checks = [
+        (c.name, "failed_date" if c.type in ("date", "timestamp_ntz") else "failed_number", c.type)
+        for c in contract.columns
+        if c.name in df.columns
+        and isinstance(df.schema[c.name].dataType, T.StringType)
+        and c.type != "string"
+        and c.name not in contract.flags
+    ]
+    if not checks:
+        schema = "table_name string, column_name string, issue string, rows bigint"
+        return df.sparkSession.createDataFrame([], schema)
+    counts = df.agg(
+        *[
+            F.sum((F.col(column).isNotNull() & parse_text(column, type_).isNull()).cast("long")).alias(f"f{i}")
+            for i, (column, _, type_) in enumerate(checks)
+        ]
+    )
+    entries = [
+        F.struct(F.lit(column).alias("column_name"), F.lit(issue).alias("issue"), F.col(f"f{i}").alias("rows"))
+        for i, (column, issue, _) in enumerate(checks)
+    ]
+    return (
+        counts.select(F.explode(F.array(*entries)).alias("e"))
+        .select(F.lit(name).alias("table_name"), "e.column_name", "e.issue", F.col("e.rows").cast("long").alias("rows"))
+        .filter(F.col("rows") > 0)
+    )
+
+
 def union_all(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)

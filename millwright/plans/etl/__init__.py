@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from millwright.operators import features as fe
-from millwright.operators.cleaning import clean_table, cleaning_report, union_all
+from millwright.operators.cleaning import clean_table, cleaning_report, coercion_report, union_all
 from millwright.operators.kpis import kpi_summary
 from millwright.session import run_dir
 from millwright.sources.csv import read_raw_csv
@@ -88,13 +88,16 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def clean_one(spark: SparkSession, data_dir: str, name: str, source_format: str = "parquet") -> DataFrame:
-    """Read one raw table (Parquet ``<name>.parquet`` or CSV folder/file ``<name>.csv``) and clean it."""
+def read_raw(spark: SparkSession, data_dir: str, name: str, source_format: str = "parquet") -> DataFrame:
+    """One raw table with its input order: Parquet ``<name>.parquet`` or CSV ``<name>.csv``."""
     if source_format == "csv":
-        raw = read_raw_csv(spark, f"{data_dir.rstrip('/')}/{name}.csv", CONTRACTS[name])
-    else:
-        raw = read_table(spark, data_dir, name, with_input_order=True)
-    return clean_table(raw, CONTRACTS[name])
+        return read_raw_csv(spark, f"{data_dir.rstrip('/')}/{name}.csv", CONTRACTS[name])
+    return read_table(spark, data_dir, name, with_input_order=True)
+
+
+def clean_one(spark: SparkSession, data_dir: str, name: str, source_format: str = "parquet") -> DataFrame:
+    """Read one raw table and clean it."""
+    return clean_table(read_raw(spark, data_dir, name, source_format), CONTRACTS[name])
 
 
 def run_clean_sensor_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -184,14 +187,28 @@ def run_cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_etl(
-    spark: SparkSession, data_dir: str, out_dir: str, source_format: str = "parquet"
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str,
+    source_format: str = "parquet",
+    report: bool = True,
 ) -> DataFrame:
     """Clean every table, write it, enrich nine, write them, then the KPI table.
 
     ``source_format`` is ``parquet`` or ``csv`` (headed text feeds, typed by
-    the contracts). Returns one row per written table: its name, cleaned and
-    curated row counts and where it was written.
+    the contracts). With ``report`` the run also writes what cleaning changes
+    (values that fail to parse, fills, exact and key repeats) per table and
+    column to ``<out_dir>/reports/cleaning``. Returns one row per written
+    table: its name, cleaned and curated row counts and where it was written.
     """
+    if report:
+        frames = []
+        for name in LOAD_ORDER:
+            raw = read_raw(spark, data_dir, name, source_format)
+            visible = raw.select(*[c for c in raw.columns if not c.startswith("_")])
+            frames.append(coercion_report(name, visible, CONTRACTS[name]))
+            frames.append(cleaning_report(name, visible))
+        write_table(union_all(frames).coalesce(1), f"{out_dir}/reports/cleaning")
     curated: dict[str, DataFrame] = {}
     for name in LOAD_ORDER:
         cleaned = clean_one(spark, data_dir, name, source_format)

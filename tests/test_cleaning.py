@@ -9,7 +9,15 @@ import pandas as pd
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from millwright.operators.cleaning import clean_table, cleaning_report, coerce_dates, coerce_flag, coerce_numeric, null_tokens_to_null
+from millwright.operators.cleaning import (
+    clean_table,
+    cleaning_report,
+    coerce_dates,
+    coerce_flag,
+    coerce_numeric,
+    coercion_report,
+    null_tokens_to_null,
+)
 from millwright.plans import etl
 from millwright.sources.tables import CONTRACTS, read_table
 
@@ -102,3 +110,11 @@ def test_clean_production_orders_matches_brute_force(spark, odd_dir):
     a = sorted(map(tuple, got[cols].itertuples(index=False)))
     b = sorted(map(tuple, expected[cols].itertuples(index=False)))
     assert a == b
+
+
+def test_coercion_report_counts_unparseable_text(spark):
+    # made-up text feed rows: a bad number, a fractional id and a bad date
+    rows = [("1", "2024-01-05", "1.5"), ("x", "2024-13-01", "2.0"), ("3.5", None, "abc")]
+    df = spark.createDataFrame(rows, "machine_id string, installation_date string, machine_code string")
+    got = {(r.column_name, r.issue): r.rows for r in coercion_report("machines", df, CONTRACTS["machines"]).collect()}
+    assert got == {("machine_id", "failed_number"): 2, ("installation_date", "failed_date"): 1}

@@ -22,3 +22,6 @@ def test_csv_and_parquet_sources_agree(spark, small_dir, tmp_path):
     kpi_a = {r.kpi_name: r.kpi_value for r in spark.read.parquet(from_parquet["kpi_summary"].path).collect()}
     kpi_b = {r.kpi_name: r.kpi_value for r in spark.read.parquet(from_csv["kpi_summary"].path).collect()}
     assert kpi_a == kpi_b and len(kpi_a) == 18
+    report = spark.read.parquet(str(tmp_path / "b" / "reports" / "cleaning"))
+    assert report.filter("issue = 'exact_duplicate'").count() > 0
+    assert report.filter("issue LIKE 'failed_%'").count() == 0
