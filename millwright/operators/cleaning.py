@@ -130,7 +130,7 @@ def fill_remaining(df: DataFrame, keep=(), skip=()) -> DataFrame:
     return df.withColumns(cols) if cols else df
 
 
-def first_per_key(df: DataFrame, key, order: list[str]) -> DataFrame:
+def drop_key_duplicates(df: DataFrame, key, order: list[str]) -> DataFrame:
     """Keep the first row of each key in the given order (exact repeats included).
 
     A grouped ``min_by`` rather than a per-key window: the aggregation combines
@@ -168,7 +168,7 @@ def clean_table(
     med_cols = [c for c in contract.median_fill if c in step.columns and c not in keep_null]
     step = fill_median(step, med_cols, medians)
     step = fill_remaining(step, keep=keep_null)
-    deduped = first_per_key(step, list(contract.key), [INPUT_FILE, INPUT_ROW])
+    deduped = drop_key_duplicates(step, list(contract.key), [INPUT_FILE, INPUT_ROW])
     return deduped.select(*[c for c in contract.column_names if c in deduped.columns])
 
 

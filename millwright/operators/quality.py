@@ -25,10 +25,13 @@ def _key_text(columns) -> Column:
     return F.concat_ws("|", *[F.coalesce(F.col(c).cast("string"), F.lit("NULL")) for c in columns])
 
 
-def row_rules(df: DataFrame, contract: Contract) -> dict[str, Column]:
+def row_rules(df: DataFrame, contract: Contract, kinds=("not_null", "type_bounds", "rules")) -> dict[str, Column]:
     """Rule name -> predicate that is true when the row breaks the rule.
 
-    A rule whose predicate evaluates to NULL passes, as a CHECK constraint does.
+    ``kinds`` picks required columns (``not_null``), string lengths and
+    type bounds (``type_bounds``) and allowed values plus row rules
+    (``rules``). A rule whose predicate evaluates to NULL passes, as a CHECK
+    constraint does.
     """
     present = set(df.columns)
     broken: dict[str, Column] = {}
@@ -36,26 +39,30 @@ def row_rules(df: DataFrame, contract: Contract) -> dict[str, Column]:
         if c.name not in present:
             continue
         col = F.col(c.name)
-        if c.required:
+        if "not_null" in kinds and c.required:
             broken[f"not_null:{c.name}"] = col.isNull()
-        if c.max_length is not None:
-            broken[f"max_length:{c.name}"] = F.coalesce(F.length(col) > c.max_length, F.lit(False))
-        target = spark_type(c.type)
-        if df.schema[c.name].dataType != target and not isinstance(target, T.StringType):
-            broken[f"type:{c.name}"] = col.isNotNull() & F.expr(f"try_cast(`{c.name}` AS {c.type})").isNull()
-    for name, values in contract.allowed.items():
-        if name in present:
-            broken[f"allowed:{name}"] = F.coalesce(~F.col(name).isin(*values), F.lit(False))
-    for name, predicate in contract.rules.items():
-        needed = [c for c in contract.column_names if c in predicate]
-        if all(c in present for c in needed):
-            broken[f"rule:{name}"] = ~F.coalesce(F.expr(predicate), F.lit(True))
+        if "type_bounds" in kinds:
+            if c.max_length is not None:
+                broken[f"max_length:{c.name}"] = F.coalesce(F.length(col) > c.max_length, F.lit(False))
+            target = spark_type(c.type)
+            if df.schema[c.name].dataType != target and not isinstance(target, T.StringType):
+                broken[f"type:{c.name}"] = col.isNotNull() & F.expr(f"try_cast(`{c.name}` AS {c.type})").isNull()
+    if "rules" in kinds:
+        for name, values in contract.allowed.items():
+            if name in present:
+                broken[f"allowed:{name}"] = F.coalesce(~F.col(name).isin(*values), F.lit(False))
+        for name, predicate in contract.rules.items():
+            needed = [c for c in contract.column_names if c in predicate]
+            if all(c in present for c in needed):
+                broken[f"rule:{name}"] = ~F.coalesce(F.expr(predicate), F.lit(True))
     return broken
 
 
-def check_rows(df: DataFrame, contract: Contract) -> DataFrame:
-    """One violation row per broken row rule, keyed by the table key."""
-    rules = row_rules(df, contract)
+def check_rows(df: DataFrame, contract: Contract, kinds=("not_null", "type_bounds", "rules")) -> DataFrame:
+    """One violation row per broken row rule, keyed by the table key; one pass over ``df``."""
+    rules = row_rules(df, contract, kinds)
+    if not rules:
+        return df.sparkSession.createDataFrame([], "table_name string, rule string, row_key string, rows bigint")
     failed = F.filter(
         F.array(*[F.when(cond, F.lit(name)) for name, cond in rules.items()]), lambda x: x.isNotNull()
     )
@@ -65,6 +72,21 @@ def check_rows(df: DataFrame, contract: Contract) -> DataFrame:
     )
 
 
+def check_not_null(df: DataFrame, contract: Contract) -> DataFrame:
+    """Rows with a NULL in a required column."""
+    return check_rows(df, contract, ("not_null",))
+
+
+def check_rules(df: DataFrame, contract: Contract) -> DataFrame:
+    """Rows with an off-list enumeration value or a broken row rule (ranges, date order)."""
+    return check_rows(df, contract, ("rules",))
+
+
+def check_type_bounds(df: DataFrame, contract: Contract) -> DataFrame:
+    """Rows whose strings are longer than declared or whose values do not fit the declared type."""
+    return check_rows(df, contract, ("type_bounds",))
+
+
 def check_unique(df: DataFrame, contract: Contract) -> DataFrame:
     """Key values held by more than one row (NULLs collide), with their row count."""
     frames = []
@@ -83,7 +105,7 @@ def check_unique(df: DataFrame, contract: Contract) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames) if frames else None
 
 
-def check_references(df: DataFrame, contract: Contract, parents: dict[str, DataFrame]) -> DataFrame | None:
+def check_foreign_keys(df: DataFrame, contract: Contract, parents: dict[str, DataFrame]) -> DataFrame | None:
     """Rows whose non-NULL reference finds no parent row."""
     frames = []
     for ref in contract.references:
@@ -107,7 +129,7 @@ def check_references(df: DataFrame, contract: Contract, parents: dict[str, DataF
 
 def check_table(df: DataFrame, contract: Contract, parents: dict[str, DataFrame]) -> DataFrame:
     """All violations of one table: rows, keys and references."""
-    parts = [check_rows(df, contract), check_unique(df, contract), check_references(df, contract, parents)]
+    parts = [check_rows(df, contract), check_unique(df, contract), check_foreign_keys(df, contract, parents)]
     return reduce(lambda a, b: a.unionByName(b), [p for p in parts if p is not None])
 
 
@@ -126,7 +148,7 @@ def audit_summary(violations: DataFrame) -> DataFrame:
     )
 
 
-def conform_to_contract(df: DataFrame, contract: Contract) -> DataFrame:
+def conform_to_schema(df: DataFrame, contract: Contract) -> DataFrame:
     """Only the declared columns, in declared order and types; NaN becomes NULL.
 
     Raises if the frame shares no column with the contract.
@@ -150,7 +172,7 @@ def apply_defaults(df: DataFrame, contract: Contract, now: dt.datetime | None =
     ``now`` is the load time used by ``created_at``-style defaults.
     """
     now = now or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    conformed = conform_to_contract(df, contract)
+    conformed = conform_to_schema(df, contract)
     cols = []
     for c in contract.columns:
         if c.name in contract.computed:

@@ -94,6 +94,21 @@ def publish_tables(
     return audit.unionByName(total)
 
 
+def load_audit(spark: SparkSession, target: str) -> DataFrame:
+    """Rows inserted and rows after, per run and table, of every publish into ``target``."""
+    runs = storage.list_names(spark, f"{target}/_audit", "run-")
+    if not runs:
+        return spark.createDataFrame([], f"run string, {AUDIT_SCHEMA}")
+    frames = [
+        spark.read.parquet(f"{target}/_audit/{run}/loads").select(F.lit(run).alias("run"), "*")
+        for run in runs
+    ]
+    out = frames[0]
+    for frame in frames[1:]:
+        out = out.unionByName(frame)
+    return out.orderBy("run", "table_name")
+
+
 def write_jdbc(df: DataFrame, url: str, table: str, properties: dict | None = None, batch_size: int = 1000) -> None:
     """Append rows to a database table in batches; each partition commits on its own."""
     df.write.option("batchsize", batch_size).jdbc(url, table, mode="append", properties=properties or {})

@@ -56,3 +56,14 @@ def test_conforms_to_declared_columns(spark, small_dir, tmp_path):
     publish_tables(spark, {"purchase_order_lines": lines}, str(tmp_path / "t"))
     out = read_serving_table(spark, str(tmp_path / "t"), "purchase_order_lines")
     assert out.columns[-1] == "line_total" and "extra" not in out.columns
+
+
+def test_load_audit_lists_every_run(spark, small_dir, tmp_path):
+    from millwright.sources.publish import load_audit
+
+    machines = PlantTables(spark, small_dir).machines
+    target = str(tmp_path / "t")
+    publish_tables(spark, {"machines": machines}, target, validate_rows=False)
+    publish_tables(spark, {"machines": machines}, target, validate_rows=False)
+    rows = [(r.table_name, r.rows_inserted) for r in load_audit(spark, target).collect()]
+    assert rows == [("machines", 240), ("machines", 0)]

@@ -113,3 +113,13 @@ def test_audit_summary_counts_rules(spark):
     )
     got = [(r.rule, r.violating_rows, r.violations) for r in audit_summary(violations).collect()]
     assert got == [("b", 3, 1), ("a", 2, 2)]
+
+
+def test_single_kind_checks(spark):
+    from millwright.operators.quality import check_not_null, check_rules, check_type_bounds
+
+    machines = _machines(spark, [(1, None, "a", "CNC", "Broken", NOW), (2, "M2" * 20, "b", "CNC", "Idle", NOW)])
+    contract = CONTRACTS["machines"]
+    assert {r.rule for r in check_not_null(machines, contract).collect()} == {"not_null:machine_code"}
+    assert {r.rule for r in check_rules(machines, contract).collect()} == {"allowed:status"}
+    assert {r.rule for r in check_type_bounds(machines, contract).collect()} == {"max_length:machine_code"}
