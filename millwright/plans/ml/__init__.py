@@ -20,7 +20,8 @@ _COMMITTED = "committed-"
 
 def model_root(spark: SparkSession, data_dir: str) -> str:
     """Folder holding every saved version of the model trained on this folder's readings."""
-    return stable_dir(spark, "sensor_anomaly_model", table_path(data_dir, "sensor_readings"))
+    source = storage.fingerprint(spark, table_path(data_dir, "sensor_readings"))
+    return stable_dir(spark, "sensor_anomaly_model", source)
 
 
 def save_model(spark: SparkSession, model: PipelineModel, root: str) -> str:

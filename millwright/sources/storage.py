@@ -26,6 +26,18 @@ def is_dir(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
 
 
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """Identity of an input: a folder by its path (new files stream in), a single
+    file by path, size and modification time (a rewritten file is a new input)."""
+    p, fs = _fs(spark, path)
+    if not fs.exists(p):
+        return path
+    status = fs.getFileStatus(p)
+    if status.isDirectory():
+        return path
+    return f"{path}|{status.getLen()}|{status.getModificationTime()}"
+
+
 def list_names(spark: SparkSession, folder: str, prefix: str = "") -> list[str]:
     """Names of the entries of ``folder`` starting with ``prefix``, sorted."""
     p, fs = _fs(spark, folder)

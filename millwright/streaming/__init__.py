@@ -125,9 +125,8 @@ def sensor_anomaly_rate_stream(
     spark: SparkSession, data_dir: str, state_dir: str | None = None
 ) -> DataFrame:
     """Stream the sensor feed into daily anomaly counts and return the current totals."""
-    base = state_dir or stable_dir(
-        spark, "sensor_anomaly_rate_stream", table_path(data_dir, "sensor_readings")
-    )
+    source = storage.fingerprint(spark, table_path(data_dir, "sensor_readings"))
+    base = state_dir or stable_dir(spark, "sensor_anomaly_rate_stream", source)
     counts = daily_anomaly_counts(stream_table(spark, data_dir, "sensor_readings"))
     run_update_stream(counts, f"{base}/updates", f"{base}/checkpoint")
     current = latest_values(spark, f"{base}/updates", ["event_day"], _DAILY_SCHEMA)
@@ -143,9 +142,8 @@ def machine_output_stream(
     spark: SparkSession, data_dir: str, state_dir: str | None = None
 ) -> DataFrame:
     """Stream production logs into per-machine daily totals and return the current totals."""
-    base = state_dir or stable_dir(
-        spark, "machine_output_stream", table_path(data_dir, "production_logs")
-    )
+    source = storage.fingerprint(spark, table_path(data_dir, "production_logs"))
+    base = state_dir or stable_dir(spark, "machine_output_stream", source)
     totals = machine_daily_output(stream_table(spark, data_dir, "production_logs"))
     run_update_stream(totals, f"{base}/updates", f"{base}/checkpoint")
     current = latest_values(spark, f"{base}/updates", ["machine_id", "log_date"], _OUTPUT_SCHEMA)

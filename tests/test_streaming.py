@@ -51,3 +51,15 @@ def test_machine_output_stream_restart(spark, small_dir, tmp_path):
     logs = spark.read.parquet(f"{small_dir}/production_logs.parquet")
     assert first == again
     assert sum(r[-1] for r in first) == logs.count()
+
+
+def test_rewritten_input_file_is_a_new_stream(spark, small_dir, tmp_path):
+    feed = tmp_path / "feed"
+    feed.mkdir()
+    table = pq.read_table(f"{small_dir}/sensor_readings.parquet")
+    pq.write_table(table.slice(0, 100), str(feed / "sensor_readings.parquet"))
+    first = sensor_anomaly_rate_stream(spark, str(feed))
+    assert sum(r.total_readings for r in first.collect()) == 100
+    pq.write_table(table.slice(0, 300), str(feed / "sensor_readings.parquet"))
+    second = sensor_anomaly_rate_stream(spark, str(feed))
+    assert sum(r.total_readings for r in second.collect()) == 300
