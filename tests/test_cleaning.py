@@ -118,3 +118,16 @@ def test_coercion_report_counts_unparseable_text(spark):
     df = spark.createDataFrame(rows, "machine_id string, installation_date string, machine_code string")
     got = {(r.column_name, r.issue): r.rows for r in coercion_report("machines", df, CONTRACTS["machines"]).collect()}
     assert got == {("machine_id", "failed_number"): 2, ("installation_date", "failed_date"): 1}
+
+
+def test_keep_null_leaves_chosen_columns_unfilled(spark, tmp_path):
+    rows = [(1, 10, None, "Pending"), (2, None, None, None)]
+    path = str(tmp_path / "purchase_orders.parquet")
+    spark.createDataFrame(rows, "purchase_order_id long, supplier_id long, total_amount decimal(16,2), status string").write.parquet(path)
+    raw = spark.read.parquet(path).select(
+        "*", F.col("_metadata.file_path").alias("_input_file"), F.col("_metadata.row_index").alias("_input_row")
+    )
+    kept = {r.purchase_order_id: r for r in clean_table(raw, CONTRACTS["purchase_orders"], keep_null=["supplier_id", "status"]).collect()}
+    filled = {r.purchase_order_id: r for r in clean_table(raw, CONTRACTS["purchase_orders"]).collect()}
+    assert kept[2].supplier_id is None and kept[2].status is None and kept[2].total_amount == Decimal("0.00")
+    assert filled[2].supplier_id == 0 and filled[2].status == "Unknown"
