@@ -39,9 +39,9 @@ def mean_half_up(
     """Exact decimal mean ``total / count`` rounded half up; NULL for no values.
 
     ``total`` must be a decimal with at most 3 fractional digits (or an
-    integer); the division keeps over 20 fractional digits before rounding.
+    integer) and 21 before the point; the division keeps 17 before rounding.
     """
-    t = _col(total).cast("decimal(18,3)")
+    t = _col(total).cast("decimal(24,3)")
     n = _col(count).cast("decimal(20,0)")
     out = F.round(F.when(n > 0, t / n), places)
     return out.cast(type_ or f"decimal(18,{places})")

@@ -210,9 +210,15 @@ def _children(table: str):
                 yield child, ref
 
 
-def _referencing(child: DataFrame, ref, parent_keys: DataFrame) -> DataFrame:
+def _referencing(child: DataFrame, ref, parent_keys: DataFrame, how: str = "left_semi") -> DataFrame:
+    """Rows of ``child`` that refer to ``parent_keys``, or with ``left_anti`` those that don't."""
     keys = parent_keys.select(*[F.col(p).alias(c) for c, p in zip(ref.columns, ref.parent_columns)])
-    return child.join(keys, list(ref.columns), "left_semi")
+    return child.join(keys, list(ref.columns), how).select(child.columns)
+
+
+def _lost_keys(gone: DataFrame, left: DataFrame, key: tuple[str, ...]) -> DataFrame:
+    """Keys of deleted rows that no surviving row holds."""
+    return gone.select(*key).distinct().join(left.select(*key), list(key), "left_anti")
 
 
 def _blocked(tables: dict[str, DataFrame], table: str, keys: DataFrame) -> DataFrame:
@@ -225,9 +231,9 @@ def _blocked(tables: dict[str, DataFrame], table: str, keys: DataFrame) -> DataF
         hits = _referencing(tables[child.name], ref, keys)
         if ref.on_delete == "block":
             frames.append(hits.select(*[F.col(c).alias(p) for c, p in zip(ref.columns, ref.parent_columns)]))
-        elif ref.on_delete == "cascade":
-            child_keys = hits.select(*child.key)
-            deeper = _blocked(tables, child.name, child_keys)
+        elif ref.on_delete == "cascade" and any(_children(child.name)):
+            left = _referencing(tables[child.name], ref, keys, "left_anti")
+            deeper = _blocked(tables, child.name, _lost_keys(hits, left, child.key))
             if deeper is not None:
                 stuck = hits.join(deeper, list(child.key), "left_semi")
                 frames.append(stuck.select(*[F.col(c).alias(p) for c, p in zip(ref.columns, ref.parent_columns)]))
@@ -241,8 +247,9 @@ def delete_with_references(
 ) -> tuple[dict[str, DataFrame], DataFrame]:
     """Delete rows of ``table`` whose key is in ``keys`` and apply the reference actions.
 
-    Children that cascade lose their referencing rows (recursively),
-    references declared ``set_null`` become NULL, and a key that a blocking
+    Children that cascade lose the rows that refer to a deleted key, and what
+    refers to those in turn, unless another row still holds the same key.
+    References declared ``set_null`` become NULL, and a key that a blocking
     reference still points to (directly or through a cascade) is refused and
     stays. Returns the new tables and a summary ``(table_name, action, rows)``.
     """
@@ -261,32 +268,34 @@ def delete_with_references(
             F.lit(name).alias("table_name"), F.lit(action).alias("action"), F.col("rows").cast("long")
         )
 
-    def remove(name: str, keys_: DataFrame, action: str) -> None:
-        c = CONTRACTS[name]
-        gone = out[name].join(keys_, list(c.key), "left_semi")
-        summary.append(count_frame(name, action, gone))
-        out[name] = out[name].join(keys_, list(c.key), "left_anti")
+    def follow(name: str, lost: DataFrame) -> None:
+        """Apply what references declare for keys of ``name`` that no row holds any more."""
         for child, ref in _children(name):
             if child.name not in out:
                 continue
-            hits = _referencing(out[child.name], ref, keys_)
+            before = out[child.name]
+            hits = _referencing(before, ref, lost)
             if ref.on_delete == "cascade":
-                remove(child.name, hits.select(*child.key).distinct(), "cascade_deleted")
+                summary.append(count_frame(child.name, "cascade_deleted", hits))
+                out[child.name] = _referencing(before, ref, lost, "left_anti")
+                follow(child.name, _lost_keys(hits, out[child.name], child.key))
             elif ref.on_delete == "set_null":
                 summary.append(count_frame(child.name, "set_null", hits))
-                parent_keys = keys_.select(
+                parent_keys = lost.select(
                     *[F.col(p).alias(c) for c, p in zip(ref.columns, ref.parent_columns)]
                 ).withColumn("_hit", F.lit(True))
-                joined = out[child.name].join(parent_keys, list(ref.columns), "left")
+                joined = before.join(parent_keys, list(ref.columns), "left")
                 cols = [
-                    F.when(F.col("_hit"), F.lit(None).cast(out[child.name].schema[c].dataType)).otherwise(F.col(c)).alias(c)
+                    F.when(F.col("_hit"), F.lit(None).cast(before.schema[c].dataType)).otherwise(F.col(c)).alias(c)
                     if c in ref.columns
                     else F.col(c)
-                    for c in out[child.name].columns
+                    for c in before.columns
                 ]
                 out[child.name] = joined.select(*cols)
 
-    remove(table, deleted_keys, "deleted")
+    summary.append(count_frame(table, "deleted", tables[table].join(deleted_keys, list(contract.key), "left_semi")))
+    out[table] = tables[table].join(deleted_keys, list(contract.key), "left_anti")
+    follow(table, deleted_keys)
     if blocked is not None:
         summary.append(count_frame(table, "blocked", tables[table].join(blocked, list(contract.key), "left_semi")))
     else:

@@ -16,7 +16,7 @@ from millwright.functions import (
 )
 from millwright.operators.ranking import asc, rank_rows
 from millwright.plans.common import count_when, priority_order, whole
-from millwright.sources.tables import OPEN_PRODUCTION, PlantTables
+from millwright.sources.tables import OPEN_PRODUCTION, PlantTables, table_path
 
 # Shift names of the plant's three eight-hour shifts, by start hour.
 SHIFTS = (("Day", 6), ("Evening", 14), ("Night", 22))
@@ -49,53 +49,37 @@ def daily_output_moving_avg(production_logs: DataFrame) -> DataFrame:
     ).orderBy("log_date")
 
 
-def shift_of(start: str = "shift_start_time") -> F.Column:
-    """Shift name of a shift from its start hour (Day 06-14, Evening 14-22, else Night)."""
-    hour = F.hour(F.col(start))
-    return (
-        F.when((hour >= 6) & (hour < 14), "Day")
-        .when((hour >= 14) & (hour < 22), "Evening")
-        .otherwise("Night")
-    )
-
-
-def operator_shifts(production_logs: DataFrame) -> DataFrame:
-    """Each operator's assigned shift: the shift of most of their logs.
+def operator_rank_by_shift(production_logs: DataFrame, operators: DataFrame) -> DataFrame:
+    """Operators of the roster ranked by units produced within their assigned shift.
 
-    The plant has no operator roster, so the assignment is read off the
-    logs; ties go to the earlier shift of the day.
+    Only operators with production logs appear. Those whom the roster lacks
+    are ranked among themselves, without a name and a shift.
     """
-    per_shift = production_logs.groupBy("operator_id", shift_of().alias("shift")).agg(
-        F.count(F.lit(1)).alias("_logs")
-    )
-    order = F.when(F.col("shift") == "Day", 1).when(F.col("shift") == "Evening", 2).otherwise(3)
-    return per_shift.groupBy("operator_id").agg(
-        F.min_by("shift", F.struct((-F.col("_logs")).alias("n"), order.alias("o"))).alias("shift")
-    )
-
-
-def operator_rank_by_shift(production_logs: DataFrame) -> DataFrame:
-    """Operators ranked by units produced within their assigned shift."""
     per_operator = production_logs.groupBy("operator_id").agg(
         F.sum("units_produced").alias("total_units_produced"),
         F.sum("units_scrapped").alias("total_units_scrapped"),
     )
-    ranked = per_operator.join(operator_shifts(production_logs), "operator_id")
+    roster = operators.select("operator_id", F.trim("full_name").alias("full_name"), "shift")
     rank = F.rank().over(
         Window.partitionBy("shift").orderBy(F.col("total_units_produced").desc_nulls_last())
     )
-    return ranked.select(
-        "operator_id",
-        "shift",
-        "total_units_produced",
-        "total_units_scrapped",
-        rank.alias("productivity_rank_in_shift"),
-    ).orderBy("shift", "productivity_rank_in_shift", "operator_id")
-
-
-def shift_performance(production_logs: DataFrame) -> DataFrame:
-    """Output, scrap and downtime per operator shift."""
-    logs = production_logs.join(operator_shifts(production_logs), "operator_id")
+    return (
+        per_operator.join(roster, "operator_id", "left")
+        .select(
+            "operator_id",
+            "full_name",
+            "shift",
+            "total_units_produced",
+            "total_units_scrapped",
+            rank.alias("productivity_rank_in_shift"),
+        )
+        .orderBy("shift", "productivity_rank_in_shift", "operator_id")
+    )
+
+
+def shift_performance(production_logs: DataFrame, operators: DataFrame) -> DataFrame:
+    """Output, scrap and downtime per assigned operator shift; NULL for operators off the roster."""
+    logs = production_logs.join(operators.select("operator_id", "shift"), "operator_id", "left")
     per_shift = logs.groupBy("shift").agg(
         F.countDistinct("production_log_id").alias("total_shift_log_entries"),
         F.sum("units_produced").alias("total_units_produced"),
@@ -304,11 +288,13 @@ def run_daily_output_moving_avg(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def run_operator_rank_by_shift(spark: SparkSession, data_dir: str) -> DataFrame:
-    return operator_rank_by_shift(PlantTables(spark, data_dir).production_logs)
+    operators = spark.read.parquet(table_path(data_dir, "operators"))
+    return operator_rank_by_shift(PlantTables(spark, data_dir).production_logs, operators)
 
 
 def run_shift_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    return shift_performance(PlantTables(spark, data_dir).production_logs)
+    operators = spark.read.parquet(table_path(data_dir, "operators"))
+    return shift_performance(PlantTables(spark, data_dir).production_logs, operators)
 
 
 def run_scrap_by_product(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,20 +23,34 @@ def run_plant_data_quality_summary(spark: SparkSession, data_dir: str) -> DataFr
     return audit_summary(run_plant_data_quality_audit(spark, data_dir))
 
 
-def run_publish_plant_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the twelve tables to a new serving folder and report the counts."""
+def run_publish_plant_tables(
+    spark: SparkSession, data_dir: str, target: str | None = None, reload: bool = False
+) -> DataFrame:
+    """Publish the twelve tables to ``target`` (a new folder by default) and report the counts.
+
+    Tables that ``target`` already holds are skipped unless ``reload`` is set.
+    """
     t = PlantTables(spark, data_dir)
-    target = run_dir(spark, "publish_plant_tables")
-    return publish_tables(spark, {name: t.table(name) for name in LOAD_ORDER}, target)
+    target = target or run_dir(spark, "publish_plant_tables")
+    return publish_tables(spark, {name: t.table(name) for name in LOAD_ORDER}, target, reload=reload)
+
 
+def run_delete_with_references(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
+    """Delete cancelled production orders with their logs and inspections.
 
-def run_delete_with_references(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Retire decommissioned machines: delete them with their readings and maintenance,
-    refusing machines that production logs still reference. Returns the summary."""
+    Orders that have been shipped stay. Writes the tables that change to
+    ``target`` (a new folder by default) and returns the rows per table and action.
+    """
     t = PlantTables(spark, data_dir)
     tables = {name: t.table(name) for name in LOAD_ORDER}
-    retired = tables["machines"].filter(F.col("status") == "Decommissioned").select("machine_id")
-    _, summary = delete_with_references(tables, "machines", retired)
+    cancelled = tables["production_orders"].filter(F.col("status") == "Cancelled")
+    left, summary = delete_with_references(tables, "production_orders", cancelled)
+    target = target or run_dir(spark, "delete_with_references")
+    for name, table in left.items():
+        if table is not tables[name]:
+            table.write.parquet(f"{target}/{name}")
     return summary
 
 

@@ -1,8 +1,8 @@
 """Publishing curated tables to serving tables.
 
 Each serving table is a folder of immutable versions. A load writes a new
-version next to the old ones (staging) and then commits it by creating a
-small marker file that names it (the switch); readers use the newest
+version next to the old ones (staging) and then commits it by creating an
+empty marker file whose name holds the version's (the switch); readers use the newest
 committed version. A load that stops before its marker leaves the table as
 it was, so a restarted run loads it again without duplicates, and tables
 already committed are skipped unless the run reloads. Tables load parents
@@ -36,7 +36,7 @@ def _stamp() -> str:
 def current_version(spark: SparkSession, table_dir: str) -> str | None:
     """Path of the newest committed version of a serving table, if any."""
     markers = storage.list_names(spark, table_dir, _MARKER)
-    return storage.read_text(spark, f"{table_dir}/{markers[-1]}") if markers else None
+    return f"{table_dir}/{markers[-1].removeprefix(_MARKER)}" if markers else None
 
 
 def read_serving_table(spark: SparkSession, target: str, name: str) -> DataFrame | None:
@@ -78,10 +78,10 @@ def publish_tables(
             if existing > 0:
                 rows.append((name, 0, existing))
                 continue
-        version = f"{table_dir}/v-{_stamp()}"
-        conformed[name].write.mode("errorifexists").parquet(version)
-        written = spark.read.parquet(version).count()
-        storage.create_marker(spark, f"{table_dir}/{_MARKER}{_stamp()}", version)
+        version = f"v-{_stamp()}"
+        conformed[name].write.mode("errorifexists").parquet(f"{table_dir}/{version}")
+        written = spark.read.parquet(f"{table_dir}/{version}").count()
+        storage.create_marker(spark, f"{table_dir}/{_MARKER}{version}")
         rows.append((name, written, written))
 
     audit = spark.createDataFrame(rows, AUDIT_SCHEMA)

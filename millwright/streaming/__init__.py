@@ -24,8 +24,6 @@ from millwright.session import stable_dir
 from millwright.sources import storage
 from millwright.sources.tables import CONTRACTS, table_path
 
-SENSOR_LATENESS = "10 days"
-
 
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int = 100
@@ -77,12 +75,15 @@ def run_update_stream(
     writer.start().awaitTermination()
 
 
-def daily_anomaly_counts(readings: DataFrame, lateness: str = SENSOR_LATENESS) -> DataFrame:
-    """Running daily reading and anomaly counts; days older than the watermark are final."""
+def daily_anomaly_counts(readings: DataFrame) -> DataFrame:
+    """Running daily reading and anomaly counts.
+
+    There is no watermark: the state is one row per calendar day, and a
+    reading counts however late it arrives.
+    """
     day = F.to_date("reading_ts").cast("timestamp")
     return (
         readings.withColumn("event_day", day)
-        .withWatermark("event_day", lateness)
         .groupBy("event_day")
         .agg(
             F.count(F.lit(1)).alias("total_readings"),
@@ -126,7 +127,7 @@ def sensor_anomaly_rate_stream(
 ) -> DataFrame:
     """Stream the sensor feed into daily anomaly counts and return the current totals."""
     source = storage.fingerprint(spark, table_path(data_dir, "sensor_readings"))
-    base = state_dir or stable_dir(spark, "sensor_anomaly_rate_stream", source)
+    base = state_dir or stable_dir(spark, "sensor_daily_anomalies", source)
     counts = daily_anomaly_counts(stream_table(spark, data_dir, "sensor_readings"))
     run_update_stream(counts, f"{base}/updates", f"{base}/checkpoint")
     current = latest_values(spark, f"{base}/updates", ["event_day"], _DAILY_SCHEMA)

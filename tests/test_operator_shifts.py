@@ -1,46 +1,48 @@
-"""Operator shift reports against a brute-force pandas version."""
+"""Operator shift reports on hand-worked rows: ties, operators off the roster, repeated logs."""
 
 from __future__ import annotations
 
-import pandas as pd
-import pyarrow.parquet as pq
+from decimal import Decimal
 
 from millwright.plans import production
 
-ORDER = {"Day": 1, "Evening": 2, "Night": 3}
-
-
-def _shift(hour: int) -> str:
-    return "Day" if 6 <= hour < 14 else "Evening" if 14 <= hour < 22 else "Night"
-
-
-def _assigned(logs: pd.DataFrame) -> dict[int, str]:
-    logs = logs.assign(shift=logs.shift_start_time.dt.hour.map(_shift))
-    counts = logs.groupby(["operator_id", "shift"]).size().reset_index(name="n")
-    counts["o"] = counts["shift"].map(ORDER)
-    best = counts.sort_values(["operator_id", "n", "o"], ascending=[True, False, True]).drop_duplicates("operator_id")
-    return dict(zip(best.operator_id, best["shift"]))
-
-
-def test_operator_rank_by_shift(spark, odd_dir):
-    logs = pq.read_table(f"{odd_dir}/production_logs.parquet").to_pandas()
-    shifts = _assigned(logs)
-    got = production.run_operator_rank_by_shift(spark, odd_dir).toPandas()
-    assert dict(zip(got.operator_id, got["shift"])) == shifts
-    totals = logs.groupby("operator_id").units_produced.apply(lambda s: s.dropna().sum() if s.notna().any() else None)
-    for r in got.itertuples():
-        assert r.total_units_produced == totals[r.operator_id]
-        same = got[got["shift"] == r.shift]
-        better = same[same.total_units_produced.notna() & (same.total_units_produced > r.total_units_produced)]
-        if r.total_units_produced is not None:
-            assert r.productivity_rank_in_shift == len(better) + 1
-
-
-def test_shift_performance(spark, odd_dir):
-    logs = pq.read_table(f"{odd_dir}/production_logs.parquet").to_pandas()
-    logs["shift"] = logs.operator_id.map(_assigned(logs))
-    got = {r.shift: r for r in production.run_shift_performance(spark, odd_dir).collect()}
-    for shift, part in logs.groupby("shift"):
-        assert got[shift].total_shift_log_entries == part.production_log_id.nunique()
-        assert got[shift].total_downtime_minutes == part.downtime_minutes.sum()
-        assert got[shift].total_units_scrapped == part.units_scrapped.dropna().sum()
+LOGS = (
+    "production_log_id long, operator_id long, units_produced decimal(14,3), units_scrapped decimal(14,3), "
+    "downtime_minutes int"
+)
+ROSTER = [(1, " Ann ", "Day"), (2, "Bo", "Day"), (3, "Cy", "Day"), (4, "Di", "Night"), (5, "Ed", "Night")]
+
+
+def _tables(spark):
+    rows = [(10, 1, 5, 1, 3), (11, 1, 5, 0, None), (12, 2, 10, 0, 0), (13, 3, None, 2, 1), (14, 4, 7, 7, 9)]
+    rows += [(14, 4, 7, 7, 9), (15, 99, 4, 0, 2)]
+    logs = [(i, o, u if u is None else Decimal(u), Decimal(s), d) for i, o, u, s, d in rows]
+    roster = spark.createDataFrame(ROSTER, "operator_id long, full_name string, shift string")
+    return spark.createDataFrame(logs, LOGS), roster
+
+
+def test_operator_rank_by_shift(spark):
+    ranked = production.operator_rank_by_shift(*_tables(spark)).collect()
+    assert [(r.operator_id, r.full_name, r.shift, r.productivity_rank_in_shift) for r in ranked] == [
+        (99, None, None, 1),
+        (1, "Ann", "Day", 1),
+        (2, "Bo", "Day", 1),
+        (3, "Cy", "Day", 3),
+        (4, "Di", "Night", 1),
+    ]
+    assert ranked[4].total_units_produced == 14
+
+
+def test_shift_performance(spark):
+    rows = {r.shift: tuple(r)[1:] for r in production.shift_performance(*_tables(spark)).collect()}
+    assert rows == {
+        "Day": (4, 20, 3, 4, Decimal("13.04")),
+        "Night": (1, 14, 14, 18, Decimal("50.00")),
+        None: (1, 4, 0, 2, Decimal("0.00")),
+    }
+
+
+def test_whole_tables(spark, odd_dir):
+    ranked = production.run_operator_rank_by_shift(spark, odd_dir)
+    assert ranked.count() == spark.read.parquet(f"{odd_dir}/production_logs.parquet").select("operator_id").distinct().count()
+    assert production.run_shift_performance(spark, odd_dir).count() >= 3

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
+from millwright.plans.stewardship import run_publish_plant_tables
 from millwright.sources import storage
 from millwright.sources.publish import publish_tables, read_serving_table
 from millwright.sources.tables import LOAD_ORDER, PlantTables
@@ -67,3 +69,29 @@ def test_load_audit_lists_every_run(spark, small_dir, tmp_path):
     publish_tables(spark, {"machines": machines}, target, validate_rows=False)
     rows = [(r.table_name, r.rows_inserted) for r in load_audit(spark, target).collect()]
     assert rows == [("machines", 240), ("machines", 0)]
+
+
+@pytest.mark.parametrize("after_commit", [False, True])
+def test_stop_around_the_commit(spark, small_dir, tmp_path, monkeypatch, after_commit):
+    machines = {"machines": PlantTables(spark, small_dir).machines}
+    target = str(tmp_path / "t")
+    create = storage.create_marker
+
+    def stop(*args):
+        if after_commit:
+            create(*args)
+        raise InterruptedError
+
+    with monkeypatch.context() as stopped, pytest.raises(InterruptedError):
+        stopped.setattr(storage, "create_marker", stop)
+        publish_tables(spark, machines, target, validate_rows=False)
+    restarted = _counts(publish_tables(spark, machines, target, validate_rows=False))
+    assert restarted["machines"] == (0 if after_commit else 240, 240)
+    assert read_serving_table(spark, target, "machines").count() == 240
+
+
+def test_registered_job_takes_target_and_reload(spark, small_dir, tmp_path):
+    target = str(tmp_path / "t")
+    first = _counts(run_publish_plant_tables(spark, small_dir, target))
+    assert _counts(run_publish_plant_tables(spark, small_dir, target))["TOTAL"] == (0, first["TOTAL"][1])
+    assert _counts(run_publish_plant_tables(spark, small_dir, target, reload=True)) == first

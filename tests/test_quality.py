@@ -123,3 +123,33 @@ def test_single_kind_checks(spark):
     assert {r.rule for r in check_not_null(machines, contract).collect()} == {"not_null:machine_code"}
     assert {r.rule for r in check_rules(machines, contract).collect()} == {"allowed:status"}
     assert {r.rule for r in check_type_bounds(machines, contract).collect()} == {"max_length:machine_code"}
+
+
+def test_cascade_spares_rows_of_other_parents(spark):
+    """Two machines share reading 10; only the deleted machine's rows go."""
+    machines = _machines(spark, [(1, "M1", "a", "CNC", "Idle", NOW), (2, "M2", "b", "CNC", "Idle", NOW)])
+    readings = spark.createDataFrame([(10, 1), (10, 2), (12, 1)], "reading_id long, machine_id long")
+    out, summary = delete_with_references(
+        {"machines": machines, "sensor_readings": readings}, "machines", machines.where("machine_id = 1")
+    )
+    assert [tuple(r) for r in out["sensor_readings"].collect()] == [(10, 2)]
+    assert {(r.table_name, r.action): r.rows for r in summary.collect()} == {
+        ("machines", "deleted"): 1,
+        ("sensor_readings", "cascade_deleted"): 2,
+        ("machines", "blocked"): 0,
+    }
+
+
+def test_cancelled_orders_job_writes_what_is_left(spark, medium_dir, tmp_path):
+    from millwright.plans.stewardship import run_delete_with_references
+
+    rows = {(r.table_name, r.action): r.rows for r in run_delete_with_references(spark, medium_dir, str(tmp_path)).collect()}
+    orders = spark.read.parquet(f"{medium_dir}/production_orders.parquet")
+    logs = spark.read.parquet(f"{medium_dir}/production_logs.parquet")
+    shipped = spark.read.parquet(f"{medium_dir}/shipments.parquet").select("production_order_id")
+    gone = orders.where("status = 'Cancelled'").join(shipped, "production_order_id", "left_anti")
+    ids = gone.select("production_order_id").distinct()
+    assert rows[("production_orders", "deleted")] == orders.join(ids, "production_order_id", "left_semi").count() > 0
+    assert rows[("production_logs", "cascade_deleted")] == logs.join(ids, "production_order_id", "left_semi").count() > 0
+    left = spark.read.parquet(f"{tmp_path}/production_logs")
+    assert left.count() == logs.join(ids, "production_order_id", "left_anti").count()

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+from millwright.functions.numeric import mean_half_up
 from millwright.plans import customers, executive, inventory, machines, procurement, production
 
 D = dt.date
@@ -147,3 +148,21 @@ def test_shipment_timeline_sequences_per_customer(spark):
     assert keys == sorted(keys)
     assert first[0].previous_shipment_date is None
     assert all(b.previous_shipment_date == a.shipment_date for a, b in zip(first, first[1:]))
+
+
+def test_quarterly_backlog_with_a_gap(spark):
+    rows = [
+        (D(2024, 1, 1), "Scheduled"), (D(2024, 3, 31), "InProgress"), (D(2024, 2, 1), "Completed"),
+        (D(2024, 4, 1), "Cancelled"), (D(2024, 4, 2), None), (D(2025, 10, 1), "Scheduled"),
+    ]
+    orders = spark.createDataFrame(rows, "scheduled_start_date date, status string")
+    assert [tuple(r) for r in executive.quarterly_backlog(orders).collect()] == [
+        (2024, 1, 2, 3, None, None),
+        (2024, 2, 0, 2, 2, -2),
+        (2025, 4, 1, 1, 0, 1),
+    ]
+
+
+def test_means_of_very_large_totals(spark):
+    totals = spark.createDataFrame([(Decimal(10) ** 18 + 5, 8)], "t decimal(24,0), n long")
+    assert totals.select(mean_half_up("t", "n", 2, "decimal(24,2)")).first()[0] == Decimal("125000000000000000.63")

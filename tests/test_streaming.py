@@ -9,7 +9,13 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from millwright.plans import machines
-from millwright.streaming import machine_output_stream, sensor_anomaly_rate_stream
+from millwright.streaming import (
+    daily_anomaly_counts,
+    machine_output_stream,
+    run_update_stream,
+    sensor_anomaly_rate_stream,
+    stream_table,
+)
 
 
 def _rows(df):
@@ -43,6 +49,22 @@ def test_files_arriving_later_including_late_rows(spark, small_dir, tmp_path):
     assert after == _rows(machines.daily_anomaly_rate(everything))
 
 
+def test_many_batches_that_each_cover_the_whole_period(spark, small_dir, tmp_path):
+    table = pq.read_table(f"{small_dir}/sensor_readings.parquet")
+    newest = max(table.column("reading_ts").to_pylist())
+    late = table.slice(0, 1).to_pylist()[0] | {"reading_id": 10**9, "reading_ts": newest - dt.timedelta(days=10)}
+    feed = tmp_path / "feed" / "sensor_readings.parquet"
+    feed.mkdir(parents=True)
+    for i in range(5):
+        pq.write_table(table.take(list(range(i, table.num_rows, 5))), str(feed / f"part-{i}.parquet"))
+    pq.write_table(pa.Table.from_pylist([late], schema=table.schema), str(feed / "part-9.parquet"))
+    counts = daily_anomaly_counts(stream_table(spark, str(feed.parent), "sensor_readings", max_files_per_trigger=1))
+    state = str(tmp_path / "state")
+    run_update_stream(counts, f"{state}/updates", f"{state}/checkpoint")
+    streamed = sensor_anomaly_rate_stream(spark, str(feed.parent), state_dir=state)
+    assert _rows(streamed) == _rows(machines.daily_anomaly_rate(spark.read.parquet(str(feed))))
+
+
 def test_machine_output_stream_restart(spark, small_dir, tmp_path):
     state = str(tmp_path / "out")
     first = _rows(machine_output_stream(spark, small_dir, state_dir=state))
