@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from itertools import count
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -31,11 +32,25 @@ def staged(df: DataFrame, job: str) -> DataFrame:
     Cuts the lineage: the rows survive lost executors, later steps that use
     them more than once agree on them, and their shuffle files are freed.
     """
-    spark = df.sparkSession
-    path = run_dir(spark, job)
-    with _freeing_shuffles(spark):
+    return _written(df, run_dir(df.sparkSession, job))
+
+
+def _written(df: DataFrame, path: str) -> DataFrame:
+    with _freeing_shuffles(df.sparkSession):
         df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def short_lived(spark: SparkSession, job: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function like ``staged`` whose tables are removed when the block ends."""
+    folder = run_dir(spark, job)
+    numbers = count()
+    try:
+        yield lambda df: _written(df, f"{folder}/{next(numbers)}")
+    finally:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def local_roots(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:

@@ -7,20 +7,21 @@ that word, and a line that equals another's variant lacks one word of it. The
 edit distance of what joins is verified, and the earliest line stays.
 
 Lines that are one word apart agree before the middle or after it. So only
-lines that share such a half with a different line make variants. This drops
-no pair, and it spares most lines, which are like no other.
+lines that share such a half with a different line make variants, and only
+leave out words of the other half. This loses no pair, and it spares most
+lines, which are like no other.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from millwright.llm.common import staged
+from millwright.llm.common import short_lived, staged
 
 #: Lines with fewer words must be equal: one word is a large part of them.
 EDIT_WORDS = 10
@@ -45,14 +46,19 @@ def half_keys(words: list[bytes]) -> list[int]:
     return keys
 
 
-def variants(words: list[bytes]) -> Iterator[tuple[int, int]]:
-    """The line's key at place -1, then the key without each word and that word's place."""
+def variants(words: list[bytes], start_shared: bool, end_shared: bool) -> Iterator[tuple[int, int]]:
+    """The line's key at place -1, then the key without each word and that word's place.
+
+    Words of a half count only if another line shares the other half.
+    """
     text = b" ".join(words)
+    wanted = range(0 if end_shared else (len(words) - 1) // 2, len(words) if start_shared else len(words) // 2 + 1)
     yield _signed(text), -1
     start = 0
     for place, word in enumerate(words):
         end = start + len(word) + 1
-        yield _signed(text[:start] + text[end:] if end <= len(text) else text[: start - 1]), place
+        if place in wanted:
+            yield _signed(text[:start] + text[end:] if end <= len(text) else text[: start - 1]), place
         start = end
 
 
@@ -87,16 +93,25 @@ def _line_table(docs: DataFrame) -> DataFrame:
 
 
 def _alike(distinct: DataFrame) -> DataFrame:
-    """Keys of lines that share a half with another line."""
+    """Keys of lines that share a half with another line, and which half: start or end."""
     halves = distinct.where("half0 is not null").select(
-        "key", F.explode(F.array("half0", "half1", "half2", "half3")).alias("half")
+        "key", F.posexplode(F.array("half0", "half1", "half2", "half3")).alias("place", "half")
     )
     shared = halves.groupBy("half").agg(F.min("key").alias("least"), F.max("key").alias("most"))
-    return halves.join(shared.where("least != most"), "half").select("key").distinct()
+    at_end = F.col("place") % 2 == 1
+    return (
+        halves.join(shared.where("least != most").select("half"), "half")
+        .groupBy("key")
+        .agg(F.max(~at_end).alias("start_shared"), F.max(at_end).alias("end_shared"))
+    )
 
 
 def _texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``key``, ``first`` and the words of the lines at ``first``, a struct of doc_id and line."""
+    """The ``wanted`` lines with their words; ``first`` says where they are."""
+
+    where = pa.struct([("doc_id", pa.int64()), ("line", pa.int32())])
+    kinds = {"key": pa.int64(), "first": where, "start_shared": pa.bool_(), "end_shared": pa.bool_()}
+    schema = pa.schema(kinds | {"words": pa.binary()})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -107,39 +122,35 @@ def _texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
                     if one["first"]["line"] < len(contents):
                         words = b" ".join(contents[one["first"]["line"]].lower().split())
                         if _signed(words) == one["key"]:
-                            rows.append((one["key"], one["first"], words))
-            keys, firsts, words = zip(*rows, strict=True) if rows else ([], [], [])
-            where = pa.struct([("doc_id", pa.int64()), ("line", pa.int32())])
-            arrays = [pa.array(keys, pa.int64()), pa.array(firsts, where), pa.array(words, pa.binary())]
-            yield pa.RecordBatch.from_arrays(arrays, ["key", "first", "words"])
+                            rows.append(one | {"words": words})
+            yield pa.RecordBatch.from_pylist(rows, schema)
 
     by_document = wanted.groupBy(F.col("first.doc_id").alias("doc_id")).agg(
-        F.collect_list(F.struct("key", "first")).alias("lines")
+        F.collect_list(F.struct(*kinds)).alias("lines")
     )
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
     return (
         texts.join(by_document, "doc_id")
         .select("text", "lines")
-        .mapInArrow(run, f"key long, first {_FIRST}, words binary")
+        .mapInArrow(run, f"key long, first {_FIRST}, start_shared boolean, end_shared boolean, words binary")
         .dropDuplicates(["key"])
     )
 
 
-def _near_repeats(texts: DataFrame) -> DataFrame:
+def _near_repeats(texts: DataFrame, stage: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Keys of the lines that are one edit from an earlier one."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for i, words in enumerate(batch.column(2)):
-                made = list(variants(words.as_py().split(b" ")))
+            columns = (batch.column(i).to_pylist() for i in (4, 2, 3))
+            for i, (words, *shared) in enumerate(zip(*columns, strict=True)):
+                made = list(variants(words.split(b" "), *shared))
                 variant, place = zip(*made, strict=True)
                 row = [pa.array(variant, pa.int64()), pa.array(place, pa.int32())]
                 same = [pa.array([column[i].as_py()] * len(made), column.type) for column in batch.columns[:2]]
                 yield pa.RecordBatch.from_arrays([*same, *row], ["key", "first", "variant", "place"])
 
-    made = staged(
-        texts.mapInArrow(run, f"key long, first {_FIRST}, variant long, place int"), "lines"
-    )
+    made = stage(texts.mapInArrow(run, f"key long, first {_FIRST}, variant long, place int"))
     by_place = made.groupBy("variant", "place").agg(F.min("first").alias("earliest"))
     by_variant = by_place.groupBy("variant").agg(
         F.min("earliest").alias("any"), F.min(F.when(F.col("place") == -1, F.col("earliest"))).alias("whole")
@@ -167,23 +178,27 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     the same one. Lines without words never count as repeats, and lines of
     fewer than ``EDIT_WORDS`` words only repeat lines with the same words.
     """
-    lines = staged(_line_table(docs), "lines")
-    firsts = staged(
-        lines.groupBy("key").agg(
-            F.min(F.struct("doc_id", "line")).alias("first"),
-            *[F.max(f"half{i}").alias(f"half{i}") for i in range(4)],
-        ),
-        "lines",
-    )
-    texts = staged(_texts(docs, firsts.join(_alike(firsts), "key").select("key", "first")), "lines")
-    near = _near_repeats(texts).withColumn("near", F.lit(True))
-    marked = firsts.join(near, "key", "left").select("key", "first", "near")
-    return (
-        lines.join(marked, "key")
-        .where(F.col("near") | (F.struct("doc_id", "line") != F.col("first")))
-        .groupBy("doc_id")
-        .agg(F.collect_set("line").alias("lines"))
-    )
+    with short_lived(docs.sparkSession, "lines") as stage:
+        with short_lived(docs.sparkSession, "lines") as stage_wide:
+            wide = stage_wide(_line_table(docs))
+            wide_firsts = stage_wide(
+                wide.groupBy("key").agg(
+                    F.min(F.struct("doc_id", "line")).alias("first"),
+                    *[F.max(f"half{i}").alias(f"half{i}") for i in range(4)],
+                )
+            )
+            lines = stage(wide.select("doc_id", "line", "key"))
+            firsts = stage(wide_firsts.select("key", "first"))
+            alike = stage(_alike(wide_firsts))
+        texts = stage(_texts(docs, firsts.join(alike, "key")))
+        near = stage(_near_repeats(texts, stage)).withColumn("near", F.lit(True))
+        repeats = (
+            lines.join(firsts.join(near, "key", "left"), "key")
+            .where(F.col("near") | (F.struct("doc_id", "line") != F.col("first")))
+            .groupBy("doc_id")
+            .agg(F.collect_set("line").alias("lines"))
+        )
+        return staged(repeats, "lines")
 
 
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
@@ -194,7 +209,7 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     those that had none before stay. Rows that repeat a ``doc_id`` lose the
     same lines. Adds ``dropped_lines``.
     """
-    repeats = staged(repeated_lines(docs), "lines").select(
+    repeats = repeated_lines(docs).select(
         F.col("doc_id").alias("_doc_id"), F.col("lines").alias("_lines")
     )
 
