@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from millwright.llm.common import staged
 
 #: Documents to train the scorer on: so many judged ones and so many others, at most.
-TRAINING_DOCUMENTS = 12_000
+TRAINING_DOCUMENTS = 8_000
 FEATURE_BITS = 20
 #: Words count by how they start, so that their inflected forms count alike.
 STEM_BYTES = 5
@@ -139,15 +139,14 @@ def train_scorer(
     Each feature counts by the log ratio of its shares of fit and unfit
     documents, so words that are common in both hardly matter.
     """
-    at = np.repeat(np.arange(len(rows)), [len(row) for row in rows])
-    names, feature, seen = np.unique(
-        np.concatenate([np.empty(0, np.int32), *rows]), return_inverse=True, return_counts=True
-    )
-    often = seen[feature] >= LEAST_DOCUMENTS
-    at, feature = at[often], feature[often]
+    at = np.repeat(np.arange(len(rows), dtype=np.int32), [len(row) for row in rows])
+    feature = np.concatenate([np.empty(0, np.int32), *rows])
+    often = np.bincount(feature, minlength=1 << FEATURE_BITS) >= LEAST_DOCUMENTS
+    names, column = np.flatnonzero(often), (np.cumsum(often) - 1).astype(np.int32)
+    at, feature = at[often[feature]], column[feature[often[feature]]]
     good = (np.bincount(feature, (counts * fit)[at], len(names)) + 1) / ((counts * fit).sum() + 2)
     bad = (np.bincount(feature, (counts * (1 - fit))[at], len(names)) + 1) / ((counts * (1 - fit)).sum() + 2)
-    ratio = np.where(seen >= LEAST_DOCUMENTS, np.log(good / bad), 0)
+    ratio = np.log(good / bad)
     value = ratio[feature]
     weight, bias = np.zeros(len(names)), 0.0
     squares, bias_square = np.full(len(names), 1e-8), 1e-8
