@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,8 @@ from millwright.llm.common import short_lived, staged
 
 #: Lines with fewer words must be equal: one word is a large part of them.
 EDIT_WORDS = 10
+#: Size of the bit map of wanted lines, a power of two: 4 MB.
+FILTER_BITS = 1 << 25
 _FIRST = "struct<doc_id:bigint,line:int>"
 
 
@@ -107,33 +110,35 @@ def _alike(distinct: DataFrame) -> DataFrame:
 
 
 def _texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The ``wanted`` lines with their words; ``first`` says where they are."""
+    """The ``wanted`` lines with their words, found by their keys.
 
-    where = pa.struct([("doc_id", pa.int64()), ("line", pa.int32())])
-    kinds = {"key": pa.int64(), "first": where, "start_shared": pa.bool_(), "end_shared": pa.bool_()}
-    schema = pa.schema(kinds | {"words": pa.binary()})
+    A bit map of fixed size tells the tasks which keys may be wanted, so few
+    other lines are shuffled; the join then decides.
+    """
+    slot = F.col("key").bitwiseAND(FILTER_BITS - 1)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (slot % 64).cast("int"))
+    bits = wanted.groupBy(F.shiftright(slot, 6).alias("place")).agg(F.bit_or(bit).alias("bits")).toPandas()
+    filled = np.zeros(FILTER_BITS // 64, "<i8")
+    filled[bits["place"].to_numpy(int)] = bits["bits"]
+    maybe = filled.tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for text, lines in zip(batch.column(0), batch.column(1).to_pylist(), strict=True):
-                contents = (text.as_py() or b"").split(b"\n")
-                for one in lines:
-                    if one["first"]["line"] < len(contents):
-                        words = b" ".join(contents[one["first"]["line"]].lower().split())
-                        if _signed(words) == one["key"]:
-                            rows.append(one | {"words": words})
-            yield pa.RecordBatch.from_pylist(rows, schema)
-
-    by_document = wanted.groupBy(F.col("first.doc_id").alias("doc_id")).agg(
-        F.collect_list(F.struct(*kinds)).alias("lines")
-    )
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
-    return (
-        texts.join(by_document, "doc_id")
-        .select("text", "lines")
-        .mapInArrow(run, f"key long, first {_FIRST}, start_shared boolean, end_shared boolean, words binary")
-        .dropDuplicates(["key"])
+            found = {}
+            for text in batch.column(0):
+                for line in (text.as_py() or b"").lower().split(b"\n"):
+                    words = line.split()
+                    if len(words) >= EDIT_WORDS:
+                        key = _signed(joined := b" ".join(words))
+                        slot = key & (FILTER_BITS - 1)
+                        if maybe[slot >> 3] >> (slot & 7) & 1:
+                            found[key] = joined
+            columns = [pa.array(found.keys(), pa.int64()), pa.array(found.values(), pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["key", "words"])
+
+    texts = docs.select(F.col("text").cast("binary")).mapInArrow(run, "key long, words binary")
+    return wanted.join(texts.dropDuplicates(["key"]), "key").select(
+        "key", "first", "start_shared", "end_shared", "words"
     )
 
 
