@@ -21,7 +21,7 @@ from millwright.llm.common import connected_components, local_roots, staged
 from millwright.llm.vectors import as_matrix, sign_codes, usable_vectors
 
 #: Chance to miss a pair that is exactly as similar as asked for; closer pairs are missed less.
-MISS = 1e-4
+MISS = 1e-6
 #: Vectors of one code that are compared at once, and vectors that a task gathers.
 CHUNK_ROWS, TASK_ROWS = 1_024, 20_000
 SEED = 23
