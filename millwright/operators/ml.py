@@ -206,9 +206,7 @@ def model_accuracy(predictions: DataFrame, label: str = LABEL) -> float:
 def describe_numeric(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """count, mean, sample std, min, interpolated p25/p50/p75 and max per numeric column.
 
-    Columns with few distinct values get exact percentiles from one
-    aggregate; columns with many (identifiers) are ranked across the
-    cluster instead, so no single task holds every value.
+    The percentiles are exact; see ``quantiles.exact_quantiles``.
     """
     spark = df.sparkSession
     names = columns or numeric_columns(df)
@@ -223,12 +221,10 @@ def describe_numeric(df: DataFrame, columns: list[str] | None = None) -> DataFra
                 F.stddev_samp(F.col(c).cast("double")).alias(f"std__{i}"),
                 F.min(F.col(c).cast("double")).alias(f"min__{i}"),
                 F.max(F.col(c).cast("double")).alias(f"max__{i}"),
-                F.approx_count_distinct(c).alias(f"distinct__{i}"),
             )
         ]
     ).first()
-    distinct = {c: first[f"distinct__{i}"] for i, c in enumerate(names)}
-    exact = exact_quantiles(df, names, qs, distinct)
+    exact = exact_quantiles(df, names, qs)
     rows = [
         (
             c,

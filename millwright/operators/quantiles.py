@@ -1,57 +1,58 @@
 """Exact, linearly interpolated percentiles that stay distributed.
 
-Spark's exact ``percentile`` keeps a count per distinct value and merges them
-in one task, which is fine for measures with a bounded set of values but not
-for identifiers. Columns whose approximate distinct count is under
-``DISTINCT_LIMIT`` use it; the others are ranked across the cluster and only
-the few order statistics needed are brought back.
+Rows are counted per column and value, so a value that many rows repeat is one
+row from then on. The distributed ranking gives the distinct values their
+running totals, and only the few values at the wanted positions come back.
 """
 
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millwright.operators.ranking import asc, rank_rows
 
-DISTINCT_LIMIT = 1_000_000
-
-
-def _by_rank(df: DataFrame, column: str, qs) -> list[float | None]:
-    values = df.select(F.col(column).cast("double").alias("v")).filter(F.col("v").isNotNull())
-    n = values.count()
-    if n == 0:
-        return [None for _ in qs]
-    positions = {int(math.floor(q * (n - 1))) + d for q in qs for d in (1, 2)}
-    wanted = sorted(p for p in positions if p <= n)
-    ranked = rank_rows(values, [asc("v")], row_number="pos").filter(F.col("pos").isin(wanted))
-    at = {r["pos"]: r["v"] for r in ranked.collect()}
-    out = []
-    for q in qs:
-        h = q * (n - 1)
-        lo = int(math.floor(h))
-        a = at[lo + 1]
-        b = at.get(lo + 2, a)
-        out.append(a + (h - lo) * (b - a))
-    return out
-
-
-def exact_quantiles(df: DataFrame, columns, qs, distinct: dict[str, int] | None = None) -> dict[str, list]:
-    """Interpolated quantiles ``qs`` (position q(n-1)) of each column's non-NULL values."""
+
+def exact_quantiles(df: DataFrame, columns, qs) -> dict[str, list]:
+    """Interpolated quantiles ``qs`` (position q(n-1)) of each column's non-NULL values.
+
+    A column without values has None for each quantile.
+    """
     columns = list(columns)
     if not columns:
         return {}
-    if distinct is None:
-        row = df.agg(*[F.approx_count_distinct(c).alias(c) for c in columns]).first()
-        distinct = {c: row[c] for c in columns}
-    small = [c for c in columns if distinct[c] <= DISTINCT_LIMIT]
-    out: dict[str, list] = {}
-    if small:
-        row = df.agg(*[F.percentile(F.col(c).cast("double"), list(qs)).alias(c) for c in small]).first()
-        out = {c: (list(row[c]) if row[c] is not None else [None] * len(qs)) for c in small}
-    for c in columns:
-        if c not in out:
-            out[c] = _by_rank(df, c, qs)
-    return out
+    sizes = df.agg(*[F.count(c).alias(f"n{i}") for i, c in enumerate(columns)]).first()
+    wanted = {
+        (i, int(math.floor(q * (n - 1))) + step)
+        for i, n in enumerate(sizes)
+        for q in qs
+        for step in (1, 2)
+        if n
+    }
+    at: dict[tuple[int, int], float] = {}
+    if wanted:
+        values = F.posexplode(F.array(*[F.col(c).cast("double") for c in columns])).alias("place", "value")
+        counts = df.select(values).where("value is not null").groupBy("place", "value").count()
+        upto = F.col("upto")
+        holds = [
+            (F.col("place") == i) & (upto >= position) & (upto - F.col("count") < position)
+            for i, position in wanted
+        ]
+        ranked = rank_rows(counts, [asc("value")], partition_by=["place"], running_sum={"upto": "count"})
+        for row in ranked.where(reduce(lambda a, b: a | b, holds)).collect():
+            for i, position in wanted:
+                if i == row["place"] and row["upto"] - row["count"] < position <= row["upto"]:
+                    at[i, position] = row["value"]
+
+    def quantile(i: int, q: float) -> float | None:
+        if not sizes[i]:
+            return None
+        h = q * (sizes[i] - 1)
+        low = int(math.floor(h))
+        a = at[i, low + 1]
+        return a + (h - low) * (at.get((i, low + 2), a) - a)
+
+    return {c: [quantile(i, q) for q in qs] for i, c in enumerate(columns)}

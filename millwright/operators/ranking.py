@@ -111,25 +111,25 @@ def rank_rows(
         .checkpoint(eager=True)
     )
     local_w = Window.partitionBy(_SLICE, *parts).orderBy(*order_exprs)
-    local = sliced.withColumns(
-        {
-            "_lrn": F.row_number().over(local_w),
-            "_lrank": F.rank().over(local_w),
-            "_ldense": F.dense_rank().over(local_w),
-            **{f"_llag_{out}": F.lag(src).over(local_w) for out, src in lag.items()},
-            **{
-                f"_lsum_{out}": F.sum(src).over(
-                    local_w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-                )
-                for out, src in running_sum.items()
-            },
-        }
-    )
+    numbers: dict[str, Column] = {}
+    if row_number or ntile or lag:
+        numbers["_lrn"] = F.row_number().over(local_w)
+    if rank:
+        numbers["_lrank"] = F.rank().over(local_w)
+    if dense_rank:
+        numbers["_ldense"] = F.dense_rank().over(local_w)
+    for out, src in lag.items():
+        numbers[f"_llag_{out}"] = F.lag(src).over(local_w)
+    for out, src in running_sum.items():
+        so_far = local_w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        numbers[f"_lsum_{out}"] = F.sum(src).over(so_far)
+    local = sliced.withColumns(numbers) if numbers else sliced
 
     group_cols = [_SLICE, *parts]
-    summary = local.groupBy(*group_cols).agg(
+    # Only the last lag value and the distinct keys of a slice need its ranked rows.
+    summary = (local if lag or dense_rank else sliced).groupBy(*group_cols).agg(
         F.count(F.lit(1)).alias("_n"),
-        F.max("_ldense").alias("_nd"),
+        *([F.max("_ldense").alias("_nd")] if dense_rank else []),
         *[F.max_by(F.col(src), F.col("_lrn")).alias(f"_last_{out}") for out, src in lag.items()],
         *[F.sum(src).alias(f"_gsum_{out}") for out, src in running_sum.items()],
     )
@@ -139,7 +139,7 @@ def rank_rows(
     offsets = summary.select(
         *[F.col(c).alias(f"_o{c}") for c in group_cols],
         F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off_rows"),
-        F.coalesce(F.sum("_nd").over(before), F.lit(0)).alias("_off_dense"),
+        *([F.coalesce(F.sum("_nd").over(before), F.lit(0)).alias("_off_dense")] if dense_rank else []),
         F.sum("_n").over(whole).alias("_total"),
         *[F.lag(f"_last_{out}").over(prev_slice).alias(f"_prev_{out}") for out in lag],
         *[F.sum(f"_gsum_{out}").over(before).alias(f"_osum_{out}") for out in running_sum],
@@ -151,7 +151,8 @@ def rank_rows(
     joined = local.join(offsets, cond, "inner")
 
     out: dict[str, Column] = {}
-    rn = (F.col("_lrn") + F.col("_off_rows")).cast("long")
+    if row_number or ntile:
+        rn = (F.col("_lrn") + F.col("_off_rows")).cast("long")
     if row_number:
         out[row_number] = rn
     if rank:

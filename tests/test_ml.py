@@ -79,12 +79,20 @@ def test_model_meets_held_out_floors_and_scores_every_row(spark, medium_dir):
     assert {r.prediction for r in scored.select("prediction").distinct().collect()} <= {0, 1}
 
 
-def test_high_cardinality_quantiles_take_the_distributed_path(spark, monkeypatch):
-    from millwright.operators import quantiles
-
-    monkeypatch.setattr(quantiles, "DISTINCT_LIMIT", 5)
-    values = [float((i * 37) % 101) for i in range(203)] + [None]
-    df = spark.createDataFrame([(v,) for v in values], "x double").repartition(4)
-    got = quantiles.exact_quantiles(df, ["x"], [0.25, 0.5, 0.9])["x"]
-    arr = np.array([v for v in values if v is not None])
-    assert got == [float(np.percentile(arr, q)) for q in (25, 50, 90)]
+def test_quantiles_match_numpy_on_repeated_unique_and_missing_values(spark):
+    from millwright.operators.quantiles import exact_quantiles
+
+    rows = [(float((i * 37) % 101), i, 5 if i % 3 else None, None) for i in range(203)] + [(None, None, 9, None)]
+    df = spark.createDataFrame(rows, "mixed double, single long, repeated int, missing double").repartition(4)
+    got = exact_quantiles(df, df.columns, [0.0, 0.25, 0.5, 0.9, 1.0])
+    assert got.pop("missing") == [None] * 5
+    for place, column in enumerate(got):
+        values = np.array([row[place] for row in rows if row[place] is not None], float)
+        assert np.allclose(got[column], np.percentile(values, [0, 25, 50, 90, 100]), rtol=1e-12)
+    assert exact_quantiles(df.limit(0), ["mixed"], [0.5]) == {"mixed": [None]}
+
+
+def test_accuracy_is_the_share_of_right_predictions(spark):
+    predictions = spark.createDataFrame([(1, 1), (1, 0), (0, 0), (0, 0)], "is_anomaly int, prediction int")
+    assert ml.model_accuracy(predictions) == 0.75
+    assert math.isnan(ml.model_accuracy(predictions.limit(0)))
