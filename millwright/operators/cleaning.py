@@ -40,7 +40,7 @@ def null_tokens_to_null(df: DataFrame, tokens=NULL_TOKENS) -> DataFrame:
 
 
 def parse_text(column: str, type_: str) -> Column:
-    """Text column parsed to a declared numeric or temporal type; NULL when it does not parse.
+    """Text column parsed to a declared numeric or temporal type; NULL when it does not parse or fit.
 
     Numbers go through a wide decimal first, so ``'1.0'`` is a valid integer;
     dates and timestamps accept ISO text.
@@ -49,8 +49,8 @@ def parse_text(column: str, type_: str) -> Column:
         return F.expr(f"try_cast(`{column}` AS {type_})")
     wide = F.expr(f"try_cast(`{column}` AS decimal(38,10))")
     if isinstance(spark_type(type_), (T.IntegerType, T.LongType)):
-        return F.when(wide == F.floor(wide), wide).cast(type_)
-    return wide.cast(type_)
+        wide = F.when(wide == F.floor(wide), wide)
+    return wide.try_cast(type_)
 
 
 def coerce_numeric(df: DataFrame, columns: dict[str, str]) -> DataFrame:

@@ -57,6 +57,7 @@ def train_and_evaluate(
     model = ml.train_anomaly_model(train)
     save_model(spark, model, root)
     predictions = ml.score_readings(model, test)
+    print(f"Accuracy on the held-out readings: {ml.model_accuracy(predictions):.4f}")
     write_table(ml.confusion_matrix(predictions).coalesce(1), f"{work}/confusion_matrix")
     return ml.classification_report(predictions)
 

@@ -432,6 +432,23 @@ CONTRACTS: dict[str, Contract] = {
 }
 LOAD_ORDER: tuple[str, ...] = tuple(CONTRACTS)
 
+# The roster is a feed of its own; the plant does not serve it as a table.
+OPERATORS = Contract(
+    name="operators",
+    columns=(
+        Col("operator_id", LONG, True),
+        Col("employee_code", STRING),
+        Col("full_name", STRING),
+        Col("shift", STRING),
+        Col("certification", STRING),
+        Col("hire_date", DATE),
+        Col("is_active", INT),
+        Col("created_at", TS),
+    ),
+    key=("operator_id",),
+)
+FEEDS: dict[str, Contract] = CONTRACTS | {OPERATORS.name: OPERATORS}
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
