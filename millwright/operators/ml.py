@@ -203,6 +203,28 @@ def model_accuracy(predictions: DataFrame, label: str = LABEL) -> float:
     return float(row["a"]) if row["a"] is not None else math.nan
 
 
+def accuracy_by_machine(predictions: DataFrame, label: str = LABEL) -> DataFrame:
+    """Right and missed predictions per machine, and for the whole plant where ``machine_id`` is NULL.
+
+    Readings without a machine count for the plant only.
+    """
+    anomaly, predicted = F.col(label) == 1, F.col("prediction") == 1
+    return (
+        predictions.rollup("machine_id")
+        .agg(
+            F.grouping_id().alias("_plant"),
+            F.count(F.lit(1)).alias("test_readings"),
+            F.count_if(anomaly).alias("actual_anomalies"),
+            F.count_if(predicted).alias("predicted_anomalies"),
+            F.count_if(anomaly & ~predicted).alias("missed_anomalies"),
+            F.avg((F.col(label) == F.col("prediction")).cast("double")).alias("accuracy"),
+        )
+        .where("_plant = 1 or machine_id is not null")
+        .drop("_plant")
+        .orderBy(F.col("machine_id").asc_nulls_first())
+    )
+
+
 def describe_numeric(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """count, mean, sample std, min, interpolated p25/p50/p75 and max per numeric column.
 

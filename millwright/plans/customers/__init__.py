@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from millwright.functions import day_boundaries, iavg, mean_double, mean_half_up, month_start, pct
 from millwright.operators.ranking import asc, desc, rank_rows
 from millwright.plans.common import count_when
-from millwright.sources.tables import PlantTables
+from millwright.sources.tables import PlantTables, table_path
 
 
 def _named(per_customer: DataFrame, customers: DataFrame) -> DataFrame:
@@ -283,6 +283,66 @@ def customer_dashboard(shipments: DataFrame) -> DataFrame:
     )
 
 
+def trace_shipments(
+    shipments: DataFrame,
+    production_logs: DataFrame,
+    quality_inspections: DataFrame,
+    operators: DataFrame,
+) -> DataFrame:
+    """Machines, operators and the deciding final inspection behind every shipment.
+
+    The deciding inspection is the order's latest final one up to the day of
+    shipment. Inspections and shipments meet per order and day, so an order
+    with many of both never pairs them all.
+    """
+    made_by = production_logs.groupBy("production_order_id").agg(
+        F.count_distinct("machine_id").alias("machines_used"),
+        F.count_distinct("operator_id").alias("operators_used"),
+    )
+    traced = shipments.select(
+        "shipment_id", "production_order_id", "customer_id", "shipment_date", "status"
+    ).distinct()
+    inspection = F.struct("inspection_ts", "inspection_id", "result", "inspector_operator_id")
+    inspected = (
+        quality_inspections.where("inspection_type = 'FinalInspection' and inspection_ts is not null")
+        .groupBy("production_order_id", F.to_date("inspection_ts").alias("shipment_date"))
+        .agg(F.max(inspection).alias("latest"))
+    )
+    days = traced.select("production_order_id", "shipment_date").dropna().distinct()
+    so_far = Window.partitionBy("production_order_id").orderBy("shipment_date")
+    deciding = (
+        days.join(inspected, ["production_order_id", "shipment_date"], "full")
+        .withColumn("deciding", F.last("latest", ignorenulls=True).over(so_far))
+        .select("production_order_id", "shipment_date", "deciding.*")
+    )
+    names = operators.groupBy(F.col("operator_id").alias("inspector_operator_id")).agg(
+        F.min("full_name").alias("inspector_name")
+    )
+    release = (
+        F.when(F.col("inspection_id").isNull(), "Not inspected")
+        .when(F.col("result") == "Pass", "Passed")
+        .otherwise("Not passed")
+    )
+    return (
+        traced.join(made_by, "production_order_id", "left")
+        .join(deciding, ["production_order_id", "shipment_date"], "left")
+        .join(names, "inspector_operator_id", "left")
+        .select(
+            "shipment_id",
+            "production_order_id",
+            "customer_id",
+            "shipment_date",
+            "status",
+            F.coalesce("machines_used", F.lit(0)).alias("machines_used"),
+            F.coalesce("operators_used", F.lit(0)).alias("operators_used"),
+            F.col("inspection_id").alias("final_inspection_id"),
+            F.col("result").alias("final_result"),
+            "inspector_name",
+            release.alias("release_status"),
+        )
+    )
+
+
 def run_carrier_on_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return carrier_on_time(PlantTables(spark, data_dir).shipments)
 
@@ -353,3 +413,9 @@ def run_carrier_speed_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_customer_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return customer_dashboard(PlantTables(spark, data_dir).shipments)
+
+
+def run_trace_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = PlantTables(spark, data_dir)
+    operators = spark.read.parquet(table_path(data_dir, "operators"))
+    return trace_shipments(t.shipments, t.production_logs, t.quality_inspections, operators)

@@ -24,11 +24,17 @@ def model_root(spark: SparkSession, data_dir: str) -> str:
     return stable_dir(spark, "sensor_anomaly_model", source)
 
 
-def save_model(spark: SparkSession, model: PipelineModel, root: str) -> str:
-    """Save a new model version and commit it with a marker; returns its path."""
+def held_out_path(model_path: str) -> str:
+    """Where the readings are that a saved model was not trained on."""
+    return f"{model_path}-held-out"
+
+
+def save_model(spark: SparkSession, model: PipelineModel, root: str, held_out: DataFrame) -> str:
+    """Save a new model version with its held-out readings and commit it with a marker; returns its path."""
     name = f"model-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
     path = f"{root}/{name}"
     model.write().save(path)
+    write_table(held_out, held_out_path(path))
     storage.create_marker(spark, f"{root}/{_COMMITTED}{name}", path)
     return path
 
@@ -55,7 +61,7 @@ def train_and_evaluate(
     train = split.filter(F.col("split") == "train")
     test = split.filter(F.col("split") == "test")
     model = ml.train_anomaly_model(train)
-    save_model(spark, model, root)
+    save_model(spark, model, root, test)
     predictions = ml.score_readings(model, test)
     print(f"Accuracy on the held-out readings: {ml.model_accuracy(predictions):.4f}")
     write_table(ml.confusion_matrix(predictions).coalesce(1), f"{work}/confusion_matrix")
@@ -68,14 +74,26 @@ def run_train_sensor_anomaly_model(spark: SparkSession, data_dir: str) -> DataFr
     return train_and_evaluate(spark, readings, model_root(spark, data_dir), work)
 
 
-def run_score_sensor_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every reading with the latest saved model, training one first if none exists."""
+def _trained_model_path(spark: SparkSession, data_dir: str) -> str:
+    """Path of the latest saved model; trains one first if none exists."""
     root = model_root(spark, data_dir)
     path = latest_model_path(spark, root)
     if path is None:
         run_train_sensor_anomaly_model(spark, data_dir).collect()
         path = latest_model_path(spark, root)
-    model = PipelineModel.load(path)
+    return path
+
+
+def run_evaluate_anomaly_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy of the latest saved model on its held-out readings, per machine and for the plant."""
+    path = _trained_model_path(spark, data_dir)
+    held_out = spark.read.parquet(held_out_path(path))
+    return ml.accuracy_by_machine(ml.score_readings(PipelineModel.load(path), held_out))
+
+
+def run_score_sensor_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every reading with the latest saved model, training one first if none exists."""
+    model = PipelineModel.load(_trained_model_path(spark, data_dir))
     readings = PlantTables(spark, data_dir).sensor_readings
     scored = ml.score_readings(model, readings)
     return scored.select("reading_id", "machine_id", "is_anomaly", "prediction")

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from millwright.operators.orders import backfill_order_totals, sample_shippable_orders
 from millwright.operators.quality import audit_summary, audit_tables, delete_with_references
+from millwright.operators.quarantine import quarantine_tables
 from millwright.session import run_dir
 from millwright.sources.publish import publish_tables
-from millwright.sources.tables import LOAD_ORDER, PlantTables
+from millwright.sources.tables import FEEDS, LOAD_ORDER, PlantTables, read_table
 
 
 def run_plant_data_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,6 +36,14 @@ def run_publish_plant_tables(
     return publish_tables(spark, {name: t.table(name) for name in LOAD_ORDER}, target, reload=reload)
 
 
+def run_quarantine_plant_feeds(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
+    """Split the raw tables into rows fit to publish and quarantined ones, under ``target``."""
+    tables = {name: read_table(spark, data_dir, name, with_input_order=True) for name in FEEDS}
+    return quarantine_tables(tables, FEEDS, target or run_dir(spark, "quarantine_plant_feeds"))
+
+
 def run_delete_with_references(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:

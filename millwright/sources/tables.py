@@ -463,7 +463,7 @@ def read_table(
     ``_input_row`` taken from the Parquet scan, so that "first row in input
     order" rules do not depend on how Spark splits or shuffles the files.
     """
-    contract = CONTRACTS[name]
+    contract = FEEDS[name]
     stored = T.StructType([f for f in contract.schema().fields if f.name not in contract.computed])
     # The declared schema spares Spark from opening file footers to infer one.
     df = spark.read.schema(stored).parquet(table_path(data_dir, name))

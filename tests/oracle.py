@@ -12,6 +12,7 @@ PLANT_TABLES = (
     "customers",
     "suppliers",
     "machines",
+    "operators",
     "inventory_items",
     "purchase_orders",
     "purchase_order_lines",

@@ -76,6 +76,12 @@ def test_model_meets_held_out_floors_and_scores_every_row(spark, medium_dir):
     ).first()
     assert scored.count() == spark.read.parquet(f"{medium_dir}/sensor_readings.parquet").count()
     assert stats.agree >= 0.95 and stats.recall >= 0.6
+    plant, *machines = ml_jobs.run_evaluate_anomaly_model(spark, medium_dir).collect()
+    held_out = {r.is_anomaly: math.ceil(r["count"] / 5) for r in labelled.groupBy("is_anomaly").count().collect()}
+    assert (plant.machine_id, plant.test_readings, plant.actual_anomalies) == (None, sum(held_out.values()), held_out[1])
+    assert plant.accuracy >= 0.95
+    for column in ["test_readings", "actual_anomalies", "predicted_anomalies", "missed_anomalies"]:
+        assert plant[column] == sum(r[column] for r in machines)
     assert {r.prediction for r in scored.select("prediction").distinct().collect()} <= {0, 1}
 
 
@@ -96,3 +102,13 @@ def test_accuracy_is_the_share_of_right_predictions(spark):
     predictions = spark.createDataFrame([(1, 1), (1, 0), (0, 0), (0, 0)], "is_anomaly int, prediction int")
     assert ml.model_accuracy(predictions) == 0.75
     assert math.isnan(ml.model_accuracy(predictions.limit(0)))
+
+
+def test_accuracy_per_machine_and_plant(spark):
+    rows = [(1, 1, 1), (1, 1, 0), (2, 0, 1), (2, 0, 0), (None, 0, 0)]
+    predictions = spark.createDataFrame(rows, "machine_id long, is_anomaly int, prediction int")
+    assert [tuple(r) for r in ml.accuracy_by_machine(predictions).collect()] == [
+        (None, 5, 2, 2, 1, 0.6),
+        (1, 2, 2, 1, 1, 0.5),
+        (2, 2, 0, 1, 0, 0.5),
+    ]
