@@ -7,9 +7,11 @@ from html import unescape
 from typing import NamedTuple
 
 #: Comments, elements whose content is never text of the page, tags, and other declarations.
+#: Of these elements only ``<svg/>`` can close itself; HTML ignores the slash in the others.
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|template|noscript|textarea|title|svg|iframe)\b[^>]*+>.*?(?:</\1\s*>|\Z)"
+    r"|<svg(?=[\s/>])[^>]*+(?<=/)>"
+    r"|<(script|style|template|noscript|textarea|title|svg|iframe)(?=[\s/>])[^>]*+>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][^\s/>]*+)((?:[^>\"']++|\"[^\"]*\"|'[^']*')*+)>"
     r"|</?[a-z!?][^>]*+>",
     re.I | re.S,

@@ -58,3 +58,10 @@ def test_blocks():
         (("div", "#side", "#bar", "#x", "p"), "e"),
         ((), "f A&lt;"),
     ]
+
+
+def test_text_after_icons_stays():
+    for icon in ("<svg-icon name=x></svg-icon>", "<svg/>", '<svg class="x" />', "<svg><path/><text>no</text></svg>"):
+        for rest in ("", "<svg></svg>"):
+            assert [b.text for b in page_blocks(f"<p>a</p>{icon}<p>b</p>{rest}")] == ["a", "b"]
+    assert [b.text for b in page_blocks("<title-bar>a</title-bar><p>b")] == ["a", "b"]
