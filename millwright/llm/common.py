@@ -9,12 +9,19 @@ from itertools import count
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from millwright.session import run_dir
 
 _CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
+def signed_hash(text: bytes, seed: int = 0) -> int:
+    """A hash of 64 bits as Spark's long type holds it."""
+    value = xxh64_intdigest(text, seed)
+    return value - (1 << 64) if value >> 63 else value
+
+
 @contextmanager
 def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Drop the shuffle files of each query that runs inside as soon as it ends."""

@@ -1,4 +1,4 @@
-"""Drop lines that repeat an earlier line of the corpus, exactly or but for one word.
+"""Drop lines that repeat an earlier line of the corpus, exactly or but for one word in ten.
 
 Lines are compared by their lower-cased words. Every line stands for all
 variants within one edit: itself, and itself with one word left out. Equal
@@ -10,6 +10,9 @@ Lines that are one word apart agree before the middle or after it. So only
 lines that share such a half with a different line make variants, and only
 leave out words of the other half. This loses no pair, and it spares most
 lines, which are like no other.
+
+Lines of 20 words or more may differ by more than one word; ``long_lines``
+finds those.
 """
 
 from __future__ import annotations
@@ -20,9 +23,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from xxhash import xxh64_intdigest
 
-from millwright.llm.common import short_lived, staged
+from millwright.llm.common import short_lived, signed_hash, staged
+from millwright.llm.long_lines import near_long_lines
 
 #: Lines with fewer words must be equal: one word is a large part of them.
 EDIT_WORDS = 10
@@ -31,11 +34,6 @@ FILTER_BITS = 1 << 25
 _FIRST = "struct<doc_id:bigint,line:int>"
 
 
-def _signed(text: bytes, seed: int = 0) -> int:
-    value = xxh64_intdigest(text, seed)
-    return value - (1 << 64) if value >> 63 else value
-
-
 def half_keys(words: list[bytes]) -> list[int]:
     """Keys of which two lists of words share one if they are one edit apart.
 
@@ -44,8 +42,8 @@ def half_keys(words: list[bytes]) -> list[int]:
     """
     keys = []
     for n in (len(words), len(words) - 1):
-        keys.append(_signed(b" ".join(words[: n // 2]), 2 * n))
-        keys.append(_signed(b" ".join(words[len(words) - n + n // 2 :]), 2 * n + 1))
+        keys.append(signed_hash(b" ".join(words[: n // 2]), 2 * n))
+        keys.append(signed_hash(b" ".join(words[len(words) - n + n // 2 :]), 2 * n + 1))
     return keys
 
 
@@ -56,12 +54,12 @@ def variants(words: list[bytes], start_shared: bool, end_shared: bool) -> Iterat
     """
     text = b" ".join(words)
     wanted = range(0 if end_shared else (len(words) - 1) // 2, len(words) if start_shared else len(words) // 2 + 1)
-    yield _signed(text), -1
+    yield signed_hash(text), -1
     start = 0
     for place, word in enumerate(words):
         end = start + len(word) + 1
         if place in wanted:
-            yield _signed(text[:start] + text[end:] if end <= len(text) else text[: start - 1]), place
+            yield signed_hash(text[:start] + text[end:] if end <= len(text) else text[: start - 1]), place
         start = end
 
 
@@ -85,7 +83,7 @@ def _line_table(docs: DataFrame) -> DataFrame:
                 for line, content in enumerate((text.as_py() or b"").split(b"\n")):
                     if words := content.lower().split():
                         halves = half_keys(words) if len(words) >= EDIT_WORDS else [None] * 4
-                        rows.append((doc_id, line, _signed(b" ".join(words)), *halves))
+                        rows.append((doc_id, line, signed_hash(b" ".join(words)), *halves))
             columns = zip(*rows, strict=True) if rows else [[]] * len(names)
             arrays = [pa.array(c, kind) for c, kind in zip(columns, kinds, strict=True)]
             yield pa.RecordBatch.from_arrays(arrays, names)
@@ -129,7 +127,7 @@ def _texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
                 for line in (text.as_py() or b"").lower().split(b"\n"):
                     words = line.split()
                     if len(words) >= EDIT_WORDS:
-                        key = _signed(joined := b" ".join(words))
+                        key = signed_hash(joined := b" ".join(words))
                         slot = key & (FILTER_BITS - 1)
                         if maybe[slot >> 3] >> (slot & 7) & 1:
                             found[key] = joined
@@ -180,8 +178,10 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``lines``, the numbers (from 0) of its lines that repeat earlier ones.
 
     Earlier means in a document with a smaller ``doc_id``, or further up in
-    the same one. Lines without words never count as repeats, and lines of
-    fewer than ``EDIT_WORDS`` words only repeat lines with the same words.
+    the same one. A line may differ from the earlier one by a word for every
+    ten words of the shorter of the two. Lines without words never count as
+    repeats, and lines of fewer than ``EDIT_WORDS`` words only repeat lines
+    with the same words.
     """
     with short_lived(docs.sparkSession, "lines") as stage:
         with short_lived(docs.sparkSession, "lines") as stage_wide:
@@ -196,7 +196,10 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
             firsts = stage(wide_firsts.select("key", "first"))
             alike = stage(_alike(wide_firsts))
         texts = stage(_texts(docs, firsts.join(alike, "key")))
-        near = stage(_near_repeats(texts, stage)).withColumn("near", F.lit(True))
+        near = stage(_near_repeats(texts, stage))
+        with short_lived(docs.sparkSession, "lines") as stage_long:
+            near = stage(near.union(near_long_lines(docs, firsts, stage_long)).distinct())
+        near = near.withColumn("near", F.lit(True))
         repeats = (
             lines.join(firsts.join(near, "key", "left"), "key")
             .where(F.col("near") | (F.struct("doc_id", "line") != F.col("first")))

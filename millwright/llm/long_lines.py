@@ -1,0 +1,161 @@
+"""Find long lines that are a few words away from an earlier line.
+
+Two lines are alike if the shorter one has at least ``EDIT_SHARE`` words for
+every word inserted, dropped or replaced. So few edits leave at least ``RUN``
+words in a row that both lines have. Of every ``RUN`` words in a row a line picks
+the group of ``GROUP`` words with the least hash; lines that are alike therefore
+pick a common group, at places no further apart than their edits.
+
+Lines with a common group are compared with the earliest line that has it,
+which settles most repeats however many there are. Only the others are
+compared with all earlier lines of the group. Each word flips one of 128 bits
+of its line, and a pair whose bits differ in more than two places an edit is
+passed over before its edit distance is taken.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from millwright.llm.common import signed_hash
+
+#: Words of a line for each edit.
+EDIT_SHARE = 10
+#: Shorter lines have at most one edit.
+LONG_WORDS = 2 * EDIT_SHARE
+#: ``n`` words with ``n // EDIT_SHARE`` edits have an unchanged run of so many words, from LONG_WORDS on.
+RUN = 6
+GROUP = 3
+#: Words that are hashed at once, to bound the memory of a task.
+CHUNK_WORDS = 200_000
+_PICKED = "array<struct<group:bigint,least:int,most:int>>"
+_LINE = f"key long, words int, odd0 long, odd1 long, code string, picked {_PICKED}"
+
+
+def _mixed(x: np.ndarray) -> np.ndarray:
+    x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    return x ^ (x >> np.uint64(32))
+
+
+def _described(lines: dict[int, list[bytes]]) -> pa.RecordBatch:
+    """The columns of ``_LINE`` for lines by key.
+
+    ``code`` has one character for each word, so the edit distance of two codes
+    is that of the lines; different words share a character once in a million.
+    """
+    sizes = np.fromiter(map(len, lines.values()), np.int64, len(lines))
+    ends = np.cumsum(sizes)
+    words = np.empty(int(sizes.sum()), object)
+    words[:] = [word for line in lines.values() for word in line]
+    hashes = pd.util.hash_array(words, categorize=False)
+    line = np.repeat(np.arange(len(lines)), sizes)
+
+    bits = np.uint64(1) << (hashes >> np.uint64(58))
+    second = (hashes >> np.uint64(57) & np.uint64(1)).astype(bool)
+    odd = [np.bitwise_xor.reduceat(np.where(side, bits, np.uint64(0)), ends - sizes) for side in (~second, second)]
+    codes = (0x10000 + (hashes & np.uint64(0xFFFFF))).astype("<u4").tobytes().decode("utf-32-le")
+
+    groups = np.zeros(len(words) - GROUP + 1, np.uint64)
+    for i in range(GROUP):
+        groups = groups * np.uint64(0x9E3779B97F4A7C15) + hashes[i : len(groups) + i]
+    groups = _mixed(groups)
+    least = np.lib.stride_tricks.sliding_window_view(groups, RUN - GROUP + 1).argmin(axis=1)
+    at = np.unique((np.arange(len(least)) + least)[line[: len(least)] == line[RUN - 1 :]])
+    at = at[np.lexsort((at, groups[at], line[at]))]
+    new = np.flatnonzero(np.r_[True, (np.diff(line[at]) != 0) | (groups[at][1:] != groups[at][:-1])])
+    first, last = at[new], at[np.r_[new[1:], len(at)] - 1]
+    start = (ends - sizes)[line[first]]
+    picked = pa.StructArray.from_arrays(
+        [
+            pa.array(groups[first].view(np.int64)),
+            pa.array((first - start).astype(np.int32)),
+            pa.array((last - start).astype(np.int32)),
+        ],
+        ["group", "least", "most"],
+    )
+    offsets = np.searchsorted(line[first], np.arange(len(lines) + 1)).astype(np.int32)
+    columns = [
+        pa.array(lines.keys(), pa.int64()),
+        pa.array(sizes.astype(np.int32)),
+        *[pa.array(side.view(np.int64)) for side in odd],
+        pa.array([codes[end - size : end] for end, size in zip(ends.tolist(), sizes.tolist(), strict=True)]),
+        pa.ListArray.from_arrays(pa.array(offsets), picked),
+    ]
+    return pa.RecordBatch.from_arrays(columns, ["key", "words", "odd0", "odd1", "code", "picked"])
+
+
+def _long_lines(docs: DataFrame) -> DataFrame:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lines, held = {}, 0
+        for batch in batches:
+            for text in batch.column(0):
+                for content in (text.as_py() or b"").lower().split(b"\n"):
+                    words = content.split()
+                    if len(words) >= LONG_WORDS:
+                        lines[signed_hash(b" ".join(words))] = words
+                        held += len(words)
+                        if held >= CHUNK_WORDS:
+                            yield _described(lines)
+                            lines, held = {}, 0
+        if lines:
+            yield _described(lines)
+
+    return docs.select(F.col("text").cast("binary")).mapInArrow(run, _LINE)
+
+
+def _edits(a: str, b: str) -> Column:
+    return F.expr(f"least({a}.words, {b}.words) div {EDIT_SHARE}").cast("int")
+
+
+def _may_be_alike(a: str, b: str) -> Column:
+    """Whether ``b`` is earlier, and no length, place or bit rules the pair out."""
+    edits = _edits(a, b)
+    flipped = F.expr(f"bit_count({a}.odd0 ^ {b}.odd0) + bit_count({a}.odd1 ^ {b}.odd1)")
+    return (
+        F.expr(f"{b}.first < {a}.first")
+        & (F.expr(f"abs({a}.words - {b}.words)") <= edits)
+        & (F.expr(f"greatest({a}.least - {b}.most, {b}.least - {a}.most)") <= edits)
+        & (flipped <= 2 * edits)
+    )
+
+
+def near_long_lines(docs: DataFrame, firsts: DataFrame, stage: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``key`` of the lines of ``docs`` that are alike an earlier line.
+
+    ``firsts`` has the ``key`` of every line and ``first``, its first place.
+    """
+    lines = stage(_long_lines(docs))
+    picked = lines.select("key", "words", "odd0", "odd1", F.inline("picked"))
+    shared = picked.groupBy("group").agg(F.min("key").alias("low"), F.max("key").alias("high"))
+    shared = stage(shared.where("low != high").select("group"))
+    met = stage(picked.join(shared, "group", "left_semi").distinct().join(firsts, "key"))
+    codes = stage(
+        lines.join(met.select("key").distinct(), "key", "left_semi")
+        .groupBy("key")
+        .agg(F.first("words").alias("words"), F.first("code").alias("code"))
+    )
+
+    def alike(pairs: DataFrame) -> DataFrame:
+        both = (
+            pairs.distinct()
+            .join(codes.alias("a"), F.col("later") == F.col("a.key"))
+            .join(codes.alias("b"), F.col("earlier") == F.col("b.key"))
+        )
+        near = both.withColumn("edits", _edits("a", "b")).where("levenshtein(a.code, b.code, edits) >= 0")
+        return stage(near.select(F.col("later").alias("key")).distinct())
+
+    pair = [F.col("a.key").alias("later"), F.col("b.key").alias("earlier")]
+    row = F.struct("first", "key", "words", "odd0", "odd1", "least", "most")
+    earliest = met.groupBy("group").agg(F.min(row).alias("b"))
+    with_earliest = met.alias("a").join(earliest, "group")
+    settled = alike(with_earliest.where(_may_be_alike("a", "b")).select(*pair))
+    rest = met.join(settled, "key", "left_anti").alias("a")
+    same_group = F.col("a.group") == F.col("b.group")
+    others = rest.join(met.alias("b"), same_group & _may_be_alike("a", "b")).select(*pair)
+    return settled.union(alike(others))

@@ -79,3 +79,38 @@ def test_one_edit_apart():
         assert lines.one_edit_apart(a, same.split()) and lines.one_edit_apart(same.split(), a)
     for other in (b"a b", b"b a c d", b"x b c x", b"a b c d e f", b"b c d e"):
         assert not lines.one_edit_apart(a, other.split()) and not lines.one_edit_apart(other.split(), a)
+
+
+def plain_distance(a: list[str], b: list[str]) -> int:
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        before, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            before, row[j] = row[j], min(before + (x != y), row[j] + 1, row[j - 1] + 1)
+    return row[-1]
+
+
+def test_long_lines_match_plain_comparison(spark):
+    """Copies with edits up to and beyond one word in ten, many of them around one shared passage."""
+    rng = random.Random(7)
+    vocabulary = [f"w{i}" for i in range(40)]
+    passage = rng.choices(vocabulary, k=15)
+    pool: list[list[str]] = []
+    for _ in range(250):
+        line = rng.choices(vocabulary, k=rng.randint(18, 55))
+        if rng.random() < 0.3:
+            line[5:5] = passage
+        if pool and rng.random() < 0.6:
+            line = list(rng.choice(pool))
+            for _ in range(rng.randint(1, len(line) // 10 + 2)):
+                at = rng.randrange(len(line))
+                line[at : at + rng.randint(0, 1)] = rng.choice([[], ["new"], rng.choices(vocabulary)])
+        pool.append(line)
+    expected = [
+        i
+        for i, line in enumerate(pool)
+        if not any(plain_distance(line, old) <= min(len(line), len(old)) // 10 for old in pool[:i])
+    ]
+    table = spark.createDataFrame([(i, " ".join(x), 0, "", 0) for i, x in enumerate(pool)], SCHEMA)
+    assert sorted(r.doc_id for r in lines.drop_repeated_lines(table.repartition(5)).collect()) == expected
+    assert 100 < len(expected) < 200
