@@ -85,6 +85,7 @@ def rank_rows(
     lag: dict[str, str] | None = None,
     count: str | None = None,
     running_sum: dict[str, str] | None = None,
+    earlier_max: dict[str, str] | None = None,
 ) -> DataFrame:
     """Add exact ranking columns to ``df`` without single-task windows.
 
@@ -95,12 +96,15 @@ def rank_rows(
     value on the previous row (same partition, sort order) it receives.
     ``count`` names a column holding the row count of the row's partition.
     ``running_sum`` maps an output name to a column summed (NULLs skipped)
-    over the partition's rows up to and including this one.
+    over the partition's rows up to and including this one. ``earlier_max``
+    maps an output name to a column whose largest value (NULLs skipped) on
+    the partition's rows before this one it receives.
     """
     keys = _keys(order_by)
     parts = list(partition_by)
     lag = lag or {}
     running_sum = running_sum or {}
+    earlier_max = earlier_max or {}
     order_exprs = [k.expr() for k in keys]
     range_exprs = [F.col(p).asc_nulls_first() for p in parts] + order_exprs
 
@@ -123,6 +127,9 @@ def rank_rows(
     for out, src in running_sum.items():
         so_far = local_w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         numbers[f"_lsum_{out}"] = F.sum(src).over(so_far)
+    for out, src in earlier_max.items():
+        earlier_rows = local_w.rowsBetween(Window.unboundedPreceding, -1)
+        numbers[f"_lmax_{out}"] = F.max(src).over(earlier_rows)
     local = sliced.withColumns(numbers) if numbers else sliced
 
     group_cols = [_SLICE, *parts]
@@ -132,6 +139,7 @@ def rank_rows(
         *([F.max("_ldense").alias("_nd")] if dense_rank else []),
         *[F.max_by(F.col(src), F.col("_lrn")).alias(f"_last_{out}") for out, src in lag.items()],
         *[F.sum(src).alias(f"_gsum_{out}") for out, src in running_sum.items()],
+        *[F.max(src).alias(f"_gmax_{out}") for out, src in earlier_max.items()],
     )
     before = Window.partitionBy(*parts).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy(*parts)
@@ -143,6 +151,7 @@ def rank_rows(
         F.sum("_n").over(whole).alias("_total"),
         *[F.lag(f"_last_{out}").over(prev_slice).alias(f"_prev_{out}") for out in lag],
         *[F.sum(f"_gsum_{out}").over(before).alias(f"_osum_{out}") for out in running_sum],
+        *[F.max(f"_gmax_{out}").over(before).alias(f"_omax_{out}") for out in earlier_max],
     )
 
     cond = reduce(
@@ -169,6 +178,8 @@ def rank_rows(
         out[name] = F.when(local_sum.isNull() & earlier.isNull(), F.lit(None)).otherwise(
             F.coalesce(local_sum, F.lit(0)) + F.coalesce(earlier, F.lit(0))
         )
+    for name in earlier_max:
+        out[name] = F.greatest(f"_lmax_{name}", f"_omax_{name}")
     for name in lag:
         out[name] = F.when(F.col("_lrn") == 1, F.col(f"_prev_{name}")).otherwise(
             F.col(f"_llag_{name}")

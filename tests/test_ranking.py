@@ -31,6 +31,7 @@ def test_matches_plain_windows(spark, rows, parts):
         ntile=("nt", 3),
         lag={"prev": "id"},
         running_sum={"run": "v"},
+        earlier_max={"top": "id"},
         count="n",
     )
     w = Window.partitionBy("g").orderBy(F.col("v").desc_nulls_last(), F.col("id"))
@@ -42,6 +43,7 @@ def test_matches_plain_windows(spark, rows, parts):
         F.ntile(3).over(w).alias("nt"),
         F.lag("id").over(w).alias("prev"),
         F.sum("v").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("run"),
+        F.max("id").over(w.rowsBetween(Window.unboundedPreceding, -1)).alias("top"),
         F.count(F.lit(1)).over(Window.partitionBy("g")).alias("n"),
     )
     got = ranked.select(*expected.columns)

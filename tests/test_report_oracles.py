@@ -16,6 +16,7 @@ PACKAGES = (
     "millwright.plans.inventory",
     "millwright.plans.procurement",
     "millwright.plans.customers",
+    "millwright.plans.reliability",
     "millwright.plans.etl",
     "millwright.plans.ml",
     "millwright.plans.stewardship",
