@@ -1,12 +1,16 @@
 """Structured Streaming jobs over the sensor and production-log feeds.
 
-Both jobs keep running aggregates in Spark's state store and emit, per
+The daily totals keep running aggregates in Spark's state store and emit, per
 micro-batch, the keys whose totals changed (``update`` mode). The sink
 writes each batch into its own folder (``batch=N/attempt=U``); a replayed
 batch after a failure writes the same rows again under a new attempt, and
 readers take, per key, the row of the latest batch. Together with the
 checkpoint this gives results that a restart neither loses nor counts twice,
 and nothing is ever overwritten or deleted.
+
+A late reading can join two anomaly episodes into one, which would leave a row
+of the old state behind. So the episodes are written in full with each batch
+(``complete`` mode), and readers take the latest batch as a whole.
 """
 
 from __future__ import annotations
@@ -62,12 +66,26 @@ def latest_values(
     return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
 
+def latest_batch(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """All rows of the latest batch that was written in full."""
+    for batch in reversed(storage.list_names(spark, path, "batch=")):
+        for attempt in storage.list_names(spark, f"{path}/{batch}", "attempt="):
+            folder = f"{path}/{batch}/{attempt}"
+            if storage.exists(spark, f"{folder}/_SUCCESS"):
+                return spark.read.schema(schema).parquet(folder)
+    return spark.createDataFrame([], schema)
+
+
 def run_update_stream(
-    aggregated: DataFrame, sink_path: str, checkpoint: str, available_now: bool = True
+    aggregated: DataFrame,
+    sink_path: str,
+    checkpoint: str,
+    available_now: bool = True,
+    mode: str = "update",
 ) -> None:
-    """Run an update-mode aggregation into the versioned sink until input is drained."""
+    """Run an aggregation into the versioned sink until input is drained."""
     writer = (
-        aggregated.writeStream.outputMode("update")
+        aggregated.writeStream.outputMode(mode)
         .foreachBatch(versioned_sink(sink_path))
         .option("checkpointLocation", checkpoint)
     )
@@ -102,6 +120,33 @@ def machine_daily_output(logs: DataFrame) -> DataFrame:
     )
 
 
+def anomaly_episodes(readings: DataFrame, gap: str = "8 hours") -> DataFrame:
+    """Anomalies of a machine that follow each other within ``gap``, as one row.
+
+    There is no watermark: the state is one row per episode, so at most a few
+    per machine and day, and an anomaly counts however late it arrives.
+    """
+    return (
+        readings.where("is_anomaly = 1")
+        .groupBy("machine_id", F.session_window("reading_ts", gap))
+        .agg(
+            F.min("reading_ts").alias("episode_start"),
+            F.max("reading_ts").alias("episode_end"),
+            F.count(F.lit(1)).alias("anomalies"),
+        )
+        .drop("session_window")
+    )
+
+
+_EPISODE_SCHEMA = T.StructType(
+    [
+        T.StructField("machine_id", T.LongType()),
+        T.StructField("episode_start", T.TimestampNTZType()),
+        T.StructField("episode_end", T.TimestampNTZType()),
+        T.StructField("anomalies", T.LongType()),
+    ]
+)
+
 _DAILY_SCHEMA = T.StructType(
     [
         T.StructField("event_day", T.TimestampType()),
@@ -151,9 +196,30 @@ def machine_output_stream(
     return current.orderBy("machine_id", "log_date")
 
 
+def anomaly_episodes_stream(
+    spark: SparkSession, data_dir: str, state_dir: str | None = None, max_files_per_trigger: int = 100
+) -> DataFrame:
+    """Stream the sensor feed into anomaly episodes per machine and return the current ones."""
+    source = storage.fingerprint(spark, table_path(data_dir, "sensor_readings"))
+    base = state_dir or stable_dir(spark, "anomaly_episodes", source)
+    readings = stream_table(spark, data_dir, "sensor_readings", max_files_per_trigger)
+    run_update_stream(anomaly_episodes(readings), f"{base}/episodes", f"{base}/checkpoint", mode="complete")
+    return latest_batch(spark, f"{base}/episodes", _EPISODE_SCHEMA).select(
+        "machine_id",
+        "episode_start",
+        "episode_end",
+        F.timestamp_diff("SECOND", "episode_start", "episode_end").alias("duration_seconds"),
+        "anomalies",
+    )
+
+
 def run_sensor_anomaly_rate_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return sensor_anomaly_rate_stream(spark, data_dir)
 
 
 def run_machine_output_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return machine_output_stream(spark, data_dir)
+
+
+def run_anomaly_episodes_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return anomaly_episodes_stream(spark, data_dir)

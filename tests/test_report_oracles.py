@@ -17,6 +17,7 @@ PACKAGES = (
     "millwright.plans.procurement",
     "millwright.plans.customers",
     "millwright.plans.reliability",
+    "millwright.plans.flow",
     "millwright.plans.etl",
     "millwright.plans.ml",
     "millwright.plans.stewardship",

@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 
 from millwright.plans import machines
 from millwright.streaming import (
+    anomaly_episodes_stream,
     daily_anomaly_counts,
     machine_output_stream,
     run_update_stream,
@@ -85,3 +86,32 @@ def test_rewritten_input_file_is_a_new_stream(spark, small_dir, tmp_path):
     pq.write_table(table.slice(0, 300), str(feed / "sensor_readings.parquet"))
     second = sensor_anomaly_rate_stream(spark, str(feed))
     assert sum(r.total_readings for r in second.collect()) == 300
+
+
+def test_late_anomalies_join_and_lengthen_episodes(spark, small_dir, tmp_path):
+    schema = pq.read_schema(f"{small_dir}/sensor_readings.parquet")
+    feed = tmp_path / "sensor_readings.parquet"
+    feed.mkdir()
+    noon, hour, late = dt.datetime(2024, 3, 31, 12), dt.timedelta(hours=1), dt.timedelta(microseconds=1)
+
+    def arrive(name, *rows):
+        readings = [{"machine_id": m, "reading_ts": at, "is_anomaly": a} for m, at, a in rows]
+        pq.write_table(pa.Table.from_pylist(readings, schema=schema), str(feed / name))
+        return _rows(anomaly_episodes_stream(spark, str(tmp_path), str(tmp_path / "state")))
+
+    arrive("part-0.parquet", (1, noon, 0), (1, noon, None))
+    first = arrive(
+        "part-1.parquet",
+        (1, noon, 1),
+        (1, noon + 8 * hour, 1),  # eight hours later: still the same episode
+        (1, noon + 4 * hour, 0),
+        (1, noon + 16 * hour + late, 1),  # just over eight hours: another one
+        (2, noon, 1),
+        (2, noon, 1),
+    )
+    other = (2, noon, noon, 0, 2)
+    assert first == [(1, noon, noon + 8 * hour, 28_800, 2), (1, noon + 16 * hour + late, noon + 16 * hour + late, 0, 1), other]
+    joined = arrive("part-2.parquet", (1, noon + 240 * hour, 1), (1, noon + 12 * hour, 1))
+    assert joined == [(1, noon, noon + 16 * hour + late, 57_600, 4), (1, noon + 240 * hour, noon + 240 * hour, 0, 1), other]
+    again = anomaly_episodes_stream(spark, str(tmp_path), str(tmp_path / "state"))
+    assert _rows(again) == joined
