@@ -133,15 +133,23 @@ def fill_remaining(df: DataFrame, keep=(), skip=()) -> DataFrame:
 def drop_key_duplicates(df: DataFrame, key, order: list[str]) -> DataFrame:
     """Keep the first row of each key in the given order (exact repeats included).
 
-    A grouped ``min_by`` rather than a per-key window: the aggregation combines
-    map-side, so a key that holds a large share of the rows never has to be
-    gathered into one task.
+    Only the keys are counted for all rows. Rows whose key is their own pass
+    through; just the others are compared. They are grouped with ``min_by``,
+    which combines map-side, so a key that holds a large share of the rows
+    never has to be gathered into one task.
     """
     others = [c for c in df.columns if c not in key]
-    first = df.groupBy(*key).agg(
-        F.min_by(F.struct(*others), F.struct(*[F.col(c) for c in order])).alias("_first")
+    counts = df.groupBy(*key).agg(F.count(F.lit(1)).alias("_rows"))
+    repeated = counts.where("_rows > 1").select(*[F.col(c).alias(f"_repeated_{c}") for c in key])
+    same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_repeated_{c}")) for c in key])
+    first = (
+        df.join(repeated, same, "left_semi")
+        .groupBy(*key)
+        .agg(F.min_by(F.struct(*others), F.struct(*[F.col(c) for c in order])).alias("_first"))
+    )
+    return df.join(repeated, same, "left_anti").unionByName(
+        first.select(*key, *[F.col(f"_first.{c}").alias(c) for c in others])
     )
-    return first.select(*key, *[F.col(f"_first.{c}").alias(c) for c in others]).select(*df.columns)
 
 
 def clean_table(

@@ -32,6 +32,7 @@ def sample_shippable_orders(production_orders: DataFrame, n: int = 100, seed: in
     than ``n`` of those, every order with a customer. The sample is the
     ``n`` ids of smallest seeded hash (a distributed top-k), each with the
     customer of its first row in input order (``_input_file``/``_input_row``).
+    Only the rows of the chosen orders are grouped.
     """
     has_customer = F.col("customer_id").isNotNull()
     completed = production_orders.filter(has_customer & (F.col("status") == "Completed"))
@@ -44,7 +45,6 @@ def sample_shippable_orders(production_orders: DataFrame, n: int = 100, seed: in
         .limit(n)
         .select("production_order_id")
     )
-    first_rows = production_orders.groupBy("production_order_id").agg(
-        F.min_by("customer_id", F.struct(F.col(INPUT_FILE), F.col(INPUT_ROW))).alias("customer_id")
-    )
-    return chosen.join(first_rows, "production_order_id").orderBy("production_order_id")
+    rows = production_orders.join(F.broadcast(chosen), "production_order_id")
+    first = F.min_by("customer_id", F.struct(F.col(INPUT_FILE), F.col(INPUT_ROW)))
+    return rows.groupBy("production_order_id").agg(first.alias("customer_id")).orderBy("production_order_id")

@@ -87,44 +87,55 @@ def check_type_bounds(df: DataFrame, contract: Contract) -> DataFrame:
     return check_rows(df, contract, ("type_bounds",))
 
 
-def check_unique(df: DataFrame, contract: Contract) -> DataFrame:
-    """Key values held by more than one row (NULLs collide), with their row count."""
-    frames = []
-    for cols in (contract.key, *contract.unique):
-        if not all(c in df.columns for c in cols):
-            continue
-        dupes = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("rows")).filter(F.col("rows") > 1)
-        frames.append(
-            dupes.select(
-                F.lit(contract.name).alias("table_name"),
-                F.lit(f"unique:{','.join(cols)}").alias("rule"),
-                _key_text(cols).alias("row_key"),
-                F.col("rows").cast("long"),
-            )
+def check_unique(df: DataFrame, contract: Contract) -> DataFrame | None:
+    """Key values held by more than one row (NULLs collide), with their row count.
+
+    The values of all keys of a table are counted together, in one pass.
+    """
+    keys = [cols for cols in (contract.key, *contract.unique) if all(c in df.columns for c in cols)]
+    if not keys:
+        return None
+    held = [
+        F.struct(
+            F.lit(f"unique:{','.join(cols)}").alias("rule"),
+            F.array(*[F.col(c).cast("string") for c in cols]).alias("held"),
         )
-    return reduce(lambda a, b: a.unionByName(b), frames) if frames else None
+        for cols in keys
+    ]
+    text = F.array_join(F.col("held"), "|", "NULL")
+    return (
+        df.select(F.inline(F.array(*held)))
+        .groupBy("rule", "held")
+        .agg(F.count(F.lit(1)).alias("rows"))
+        .filter(F.col("rows") > 1)
+        .select(F.lit(contract.name).alias("table_name"), "rule", text.alias("row_key"), "rows")
+    )
 
 
 def check_foreign_keys(df: DataFrame, contract: Contract, parents: dict[str, DataFrame]) -> DataFrame | None:
-    """Rows whose non-NULL reference finds no parent row."""
-    frames = []
-    for ref in contract.references:
-        if ref.parent not in parents or not all(c in df.columns for c in ref.columns):
-            continue
-        parent = parents[ref.parent].select(
-            *[F.col(p).alias(c) for c, p in zip(ref.columns, ref.parent_columns)]
-        )
+    """Rows whose non-NULL reference finds no parent row.
+
+    One pass over the table looks up all its references; Spark broadcasts the
+    keys of small parents.
+    """
+    refs = [r for r in contract.references if r.parent in parents and all(c in df.columns for c in r.columns)]
+    if not refs:
+        return None
+    rows, broken = df, []
+    for i, ref in enumerate(refs):
+        names = [f"_parent{i}_{j}" for j in range(len(ref.columns))]
+        keys = parents[ref.parent].select(*[F.col(p).alias(n) for p, n in zip(ref.parent_columns, names)])
+        found = reduce(lambda a, b: a & b, [F.col(c) == F.col(n) for c, n in zip(ref.columns, names)])
+        rows = rows.join(keys.distinct(), found, "left")
         present = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in ref.columns])
-        orphans = df.filter(present).join(parent, list(ref.columns), "left_anti")
-        frames.append(
-            orphans.select(
-                F.lit(contract.name).alias("table_name"),
-                F.lit(f"reference:{','.join(ref.columns)}->{ref.parent}").alias("rule"),
-                _key_text(contract.key).alias("row_key"),
-                F.lit(1).cast("long").alias("rows"),
-            )
-        )
-    return reduce(lambda a, b: a.unionByName(b), frames) if frames else None
+        rule = F.lit(f"reference:{','.join(ref.columns)}->{ref.parent}")
+        broken.append(F.when(present & F.col(names[0]).isNull(), rule))
+    return rows.select(
+        F.lit(contract.name).alias("table_name"),
+        F.explode(F.array_compact(F.array(*broken))).alias("rule"),
+        _key_text(contract.key).alias("row_key"),
+        F.lit(1).cast("long").alias("rows"),
+    )
 
 
 def check_table(df: DataFrame, contract: Contract, parents: dict[str, DataFrame]) -> DataFrame:

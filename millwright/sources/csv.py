@@ -22,11 +22,11 @@ def read_raw_csv(
     Every column is read as a string (no inference), the usual missing-value
     tokens become NULL, and ``clean_table`` does the typing. A missing or
     empty table is an error. ``line_breaks`` tells whether values may hold
-    them, by default where the contract declares text: without them, Spark
-    splits large files over many tasks.
+    them, by default where the contract declares free text: without them,
+    Spark splits large files over many tasks.
     """
     if line_breaks is None:
-        line_breaks = any(c.type == "string" for c in contract.columns)
+        line_breaks = bool(contract.free_text)
     raw = (
         spark.read.option("header", True)
         .option("escape", '"')

@@ -53,6 +53,7 @@ class Contract:
     zero_fill: tuple[str, ...] = ()
     text_fill: dict[str, str] = field(default_factory=dict)
     flags: tuple[str, ...] = ()
+    free_text: tuple[str, ...] = ()  # columns whose values may hold line breaks
 
     @property
     def column_names(self) -> list[str]:
@@ -336,6 +337,7 @@ PRODUCTION_LOGS = Contract(
     },
     zero_fill=("units_produced", "units_scrapped", "downtime_minutes"),
     text_fill={"notes": "None"},
+    free_text=("notes",),
 )
 
 QUALITY_INSPECTIONS = Contract(

@@ -96,6 +96,9 @@ def test_quantiles_match_numpy_on_repeated_unique_and_missing_values(spark):
         values = np.array([row[place] for row in rows if row[place] is not None], float)
         assert np.allclose(got[column], np.percentile(values, [0, 25, 50, 90, 100]), rtol=1e-12)
     assert exact_quantiles(df.limit(0), ["mixed"], [0.5]) == {"mixed": [None]}
+    many = spark.range(60_000).select((F.col("id") * 7919 % 60_013).alias("v"), F.floor(F.sqrt("id")).alias("w"))
+    found, rows = exact_quantiles(many, many.columns, [0.001, 0.5, 0.77]), np.array(many.collect(), float)
+    assert np.allclose([found["v"], found["w"]], np.percentile(rows, [0.1, 50, 77], axis=0).T, rtol=1e-12)
 
 
 def test_accuracy_is_the_share_of_right_predictions(spark):
