@@ -5,7 +5,9 @@ the mix should take it. The whole part of the rate is taken at once. What is
 left is a chance below one, and the cube method rounds all chances to 0 or 1
 without changing the totals: it moves three chances at a time along the line
 that keeps both the expected number of documents and of words, until one of
-them is 0 or 1. Blocks of documents do this in parallel and leave at most two
+them is 0 or 1. A very long document would hardly move beside two short ones,
+so each of those is decided first, against all others of its block together.
+Blocks of documents do this in parallel and leave at most two
 undecided documents each; these meet in ever fewer blocks, until one block of
 a source decides its last two by chance alone.
 """
@@ -15,6 +17,7 @@ from __future__ import annotations
 import random
 from math import ceil
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -23,6 +26,8 @@ from millwright.llm.common import staged
 
 #: Documents of one source that a block decides.
 BLOCK_DOCUMENTS = 20_000
+#: A document with more than this part of its block's words is a long one.
+LONG_SHARE = 1 / 2000
 
 
 def word_count(text: str) -> Column:
@@ -71,6 +76,36 @@ def _move(a: float, b: float, c: float, step: tuple[float, float, float], rng: r
     return [0.0 if p < 1e-9 else 1.0 if p > 1 - 1e-9 else p for p in moved]
 
 
+def decide_long(sizes: np.ndarray, chances: np.ndarray, rng: random.Random) -> np.ndarray:
+    """The chances with those of long documents rounded to 0 or 1, longest first.
+
+    All other chances of the block move against a long document's, in such
+    proportions that the expected numbers of documents and of words stay.
+    """
+    chances = chances.copy()
+    order = np.argsort(-sizes, kind="stable")
+    for i in order[: np.count_nonzero(sizes > LONG_SHARE * sizes.sum())]:
+        while 0 < chances[i] < 1:
+            give = chances * (1 - chances)
+            give[i] = 0
+            moments = [(give * sizes**power).sum() for power in (0, 1, 2)]
+            spread = moments[0] * moments[2] - moments[1] ** 2
+            if spread <= 1e-9 * moments[0] * moments[2]:
+                break  # all others are alike, so only one of the two totals could be kept
+            level = (moments[1] * sizes[i] - moments[2]) / spread
+            slope = (moments[1] - moments[0] * sizes[i]) / spread
+            step = give * (level + slope * sizes)
+            step[i] = 1
+            moving = step != 0
+            up = np.where(step > 0, 1 - chances, chances)[moving] / abs(step[moving])
+            down = np.where(step > 0, chances, 1 - chances)[moving] / abs(step[moving])
+            ahead, back = up.min(), down.min()
+            chances += step * (ahead if rng.random() * (ahead + back) < back else -back)
+            chances[chances < 1e-9] = 0
+            chances[chances > 1 - 1e-9] = 1
+    return chances
+
+
 def round_chances(
     sizes: list[int], chances: list[float], rng: random.Random, finish: bool
 ) -> list[float]:
@@ -78,7 +113,7 @@ def round_chances(
 
     Keeps the sum of the chances and of chance times size until at most two are left.
     """
-    chances = list(chances)
+    chances = decide_long(np.array(sizes, float), np.array(chances, float), rng).tolist()
     active: list[int] = []
     for i, chance in enumerate(chances):
         if not 0 < chance < 1:

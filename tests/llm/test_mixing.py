@@ -71,6 +71,17 @@ def test_chances_are_kept_on_average():
     assert [t / 6_000 for t in totals] == pytest.approx([0.3, 0.5, 0.2, 0.9, 0.4, 0.7], abs=0.03)
 
 
+def test_one_very_long_document_does_not_spoil_the_total():
+    rng = random.Random(8)
+    for seed in range(40):
+        sizes = [20_000, 9_000, *(rng.randint(1, 500) for _ in range(800))]
+        rng.shuffle(sizes)
+        rounded = mixing.round_chances(sizes, [0.456] * len(sizes), random.Random(seed), True)
+        taken = sum(n for n, chance in zip(sizes, rounded, strict=True) if chance)
+        assert taken == pytest.approx(0.456 * sum(sizes), rel=0.01)
+        assert sum(rounded) == pytest.approx(0.456 * len(sizes), abs=2)
+
+
 def test_empty_table_and_repeated_rows(spark):
     docs = spark.createDataFrame([(1, "a", "x y", "", 0)] * 3, SCHEMA)
     assert mixing.mix_sources(docs.limit(0)).count() == 0
