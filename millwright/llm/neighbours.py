@@ -21,7 +21,7 @@ from millwright.llm.vectors import as_matrix, sign_codes, usable_vectors
 
 #: Vectors in a shard of the index, and queries in a block.
 SHARD_ROWS, BLOCK_QUERIES = 8_192, 4_096
-TREES, HASH_BITS, SEED = 16, 64, 11
+TREES, HASH_BITS, SEED = 64, 64, 11
 #: Part of a shard's vectors to compare at least. Vectors without any clusters need as many
 #: as this for a recall above 0.9 (measured in the tests); clustered ones need far fewer.
 CANDIDATE_SHARE = 0.55
@@ -72,13 +72,13 @@ def nearest(
     Both have ``vec_id`` (long) and ``embedding``; other columns are ignored.
     Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the exact
     Euclidean distance; ties go to the smaller ``vec_id``. Rows with a
-    query's own id are no candidates for it. Vectors that are null, zero, not
-    finite or of another size take no part. A query id that repeats is
+    query's own id are no candidates for it. Vectors without an id and those that are null,
+    zero, not finite or of another size take no part. A query id that repeats is
     searched once; candidates that repeat are listed each.
     """
-    index = usable_vectors(vectors.select("vec_id", "embedding"))
+    index = usable_vectors(vectors.where("vec_id is not null").select("vec_id", "embedding"))
     asked = (
-        usable_vectors(queries.select(F.col("vec_id").alias("query_id"), "embedding"))
+        usable_vectors(queries.where("vec_id is not null").select(F.col("vec_id").alias("query_id"), "embedding"))
         .groupBy("query_id")
         .agg(F.min("embedding").alias("embedding"))
         .withColumn("dimensions", F.size("embedding"))

@@ -49,6 +49,20 @@ def test_recall_and_exact_distances(spark, monkeypatch):
     assert hits / 800 > 0.92
 
 
+def test_recall_on_a_small_index(spark):
+    """Few vectors leave few candidates to each tree."""
+    x = np.random.default_rng(9).standard_normal((2_000, 64)).astype(np.float32)
+    vectors = table(spark, [(2**60 + i, v.tolist(), 0) for i, v in enumerate(x)] + [(None, x[0].tolist(), 0)])
+    found = neighbours.nearest(vectors, vectors.where("vec_id % 20 = 0 or vec_id is null")).collect()
+    hits = 0
+    for q in {r.query_id for r in found}:
+        away = ((x.astype(float) - x[q - 2**60]) ** 2).sum(1)
+        near = set((np.argsort(away)[1:11] + 2**60).tolist())
+        hits += len(near & {r.vec_id for r in found if r.query_id == q})
+    assert len(found) == 1_000
+    assert hits > 920
+
+
 def test_few_candidates_ties_and_empty_tables(spark):
     same = [(i, [1.0, 2.0], 0) for i in (5, 3, 4)]
     rows = neighbours.nearest(table(spark, [*same, *ODD]), table(spark, [*same[:1], *ODD[:6]])).collect()
