@@ -32,6 +32,8 @@ SKIPPABLE = range(0x184D2A50, 0x184D2A60)
 #: Compressed bytes after which an archive is closed, dictionary bytes, and payloads to train it on.
 ARCHIVE_BYTES, DICTIONARY_BYTES, TRAINING_PAYLOADS = 8 << 20, 16 << 10, 200
 _PIECE = 1 << 16
+#: Stands for a missing record id; ids of 64 bits are all smaller.
+NO_ID = 1 << 64
 
 RECORD = (
     "record_id long, url string, record_type string, refers_to long, "
@@ -39,12 +41,14 @@ RECORD = (
 )
 
 
-def _urn(number: int) -> str:
-    return f"<{UUID(int=number % (1 << 64)).urn}>"
+def _urn(number: int | None) -> str:
+    return f"<{UUID(int=NO_ID if number is None else number % (1 << 64)).urn}>"
 
 
-def _number(urn: str) -> int:
+def _number(urn: str) -> int | None:
     number = UUID(urn.strip("<>")).int
+    if number == NO_ID:
+        return None
     return number - (1 << 64) if number >> 63 else number
 
 
@@ -105,23 +109,23 @@ def write_archives(pages: DataFrame, folder: str, revisit_bytes: int = 0) -> Non
     ``pages`` has ``record_id`` (long), ``url`` and ``payload`` (binary; null
     counts as empty). Of records with equal payloads of ``revisit_bytes`` or
     more, the one with the largest ``record_id`` is the response, the others
-    revisit it. Rows that repeat both id and payload are stored alike.
+    revisit it. Rows that repeat both id and payload are stored alike, and rows
+    without an id are always responses that none revisits.
     """
     date = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     pages = pages.select(
         "record_id", "url", F.coalesce("payload", F.lit(b"")).alias("payload")
     ).withColumn("sha1", F.sha1("payload"))
     responses = pages.groupBy("sha1").agg(F.max("record_id").alias("response"))
-    repeats = (F.octet_length("payload") >= revisit_bytes) & (
-        F.col("record_id") != F.col("response")
-    )
+    differs = F.coalesce(F.col("record_id") != F.col("response"), F.lit(False))
+    repeats = (F.octet_length("payload") >= revisit_bytes) & differs
     rows = pages.join(responses, "sha1").select(
         "record_id",
         "url",
         "sha1",
         F.octet_length("payload").cast("long").alias("payload_bytes"),
         F.when(repeats, F.col("response")).alias("refers_to"),
-        F.when(~repeats | F.col("response").isNull(), F.col("payload")).alias("payload"),
+        F.when(~repeats, F.col("payload")).alias("payload"),
     )
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -214,7 +218,7 @@ def read_archives(spark: SparkSession, folder: str, payloads: bool = True) -> Da
                         rows, size = [], 0
                 yield pa.RecordBatch.from_pylist(rows, _SCHEMA)
 
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(folder)
+    files = spark.read.format("binaryFile").load(folder)
     return files.select("content").mapInArrow(unpack, RECORD)
 
 

@@ -45,6 +45,14 @@ def test_repeated_rows_and_empty_tables(spark, tmp_path):
     warc.write_archives(pages, f"{tmp_path}/a")
     kinds = [(r.record_id, r.record_type) for r in warc.read_archives(spark, f"{tmp_path}/a").collect()]
     assert sorted(kinds) == [(0, "revisit"), (1, "response"), (1, "response")]
+    unnamed = spark.createDataFrame([(None, "a", b"x", ""), (None, None, b"x", ""), (5, "b", b"x", "")], SCHEMA)
+    warc.write_archives(unnamed, f"{tmp_path}/c")
+    (tmp_path / "c").joinpath("elsewhere.warc.zst").write_bytes(
+        next(p for p in (tmp_path / "c").glob("part-*") if p.stat().st_size).read_bytes()
+    )
+    found = [(r.record_id, r.record_type, r.payload) for r in warc.read_archives(spark, f"{tmp_path}/c").collect()]
+    assert set(found) == {(None, "response", b"x"), (5, "response", b"x")}
+    assert len(found) > 3
     warc.write_archives(pages.limit(0), f"{tmp_path}/b")
     assert warc.read_archives(spark, f"{tmp_path}/b").count() == 0
 
