@@ -28,7 +28,7 @@ SEQUENCE_TOKENS = 2048
 #: Id that ends every document.
 END = 0
 #: A task remembers the ids of this many words, each no longer than this.
-KNOWN_WORDS, KNOWN_LENGTH = 500_000, 64
+KNOWN_WORDS, KNOWN_LENGTH = 1_000_000, 64
 #: Marks at the end of a word that are tokens of their own.
 MARKS = ".,;:!?#"
 #: Pieces of one length that are numbered together.
