@@ -223,13 +223,23 @@ class BlockLabeller:
 
 
 def train_labeller(pages: DataFrame) -> BlockLabeller:
-    """A labeller trained on at most ``TRAINING_PAGES`` of the ``html`` pages."""
-    usable = pages.where(F.length("html") <= TRAINING_CHARS).select("html")
-    share = TRAINING_PAGES / max(1, usable.count())
-    sample = usable.where(F.pmod(F.xxhash64("html"), F.lit(1_000_000)) < 900_000 * share)
-    blocks = [page_blocks(row.html) for row in sample.sort("html").limit(TRAINING_PAGES).collect()]
+    """A labeller trained on at most ``TRAINING_PAGES`` of the ``html`` pages.
+
+    A hash of the whole row picks the pages, so equal pages can be picked too.
+    Of very long ones, only the beginning is learned from.
+    """
+    share = TRAINING_PAGES / max(1, pages.count())
+    picked = F.pmod(F.xxhash64("page_id", "url", "html"), F.lit(1_000_000)) < 900_000 * share
+    html = F.left("html", F.lit(TRAINING_CHARS)).alias("html")
+    sample = pages.where(picked).select(html).sort("html").limit(TRAINING_PAGES).collect()
+    # Rows that are all the same are picked together or not at all.
+    sample = sample or pages.select(html).limit(TRAINING_PAGES).collect()
+    blocks = [page_blocks(row.html) for row in sample]
+    ends = 2 * TRAINING_BLOCKS  # training only looks at the ends of a page
+    blocks = [x if len(x) <= ends else x[:TRAINING_BLOCKS] + x[-TRAINING_BLOCKS:] for x in blocks if x]
     labeller = BlockLabeller()
-    labeller.train([page for page in blocks if page])
+    # Few pages are learned from more often, each time in another variation.
+    labeller.train(blocks * (TRAINING_PAGES // max(1, len(blocks))))
     return labeller
 
 

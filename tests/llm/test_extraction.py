@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from millwright.llm import extraction
 from millwright.llm.page_blocks import page_blocks
@@ -40,6 +41,15 @@ def test_main_text_without_the_rest(spark, labeller):
     assert len(right) == 30 and sum(right) >= 28
 
 
+@pytest.mark.parametrize("paragraphs,ids", [(1, True), (1, False), (12_000, True)])
+def test_learns_from_equal_and_from_long_pages(spark, paragraphs, ids):
+    html = f"<html><body>{ASIDES['menu']}<article>{'<p>Some words</p>' * paragraphs}</article>{ASIDES['footer']}"
+    pages = spark.range(3_000 if paragraphs == 1 else 30).withColumn("url", F.lit("u")).withColumn("html", F.lit(html))
+    pages = pages.select((F.col("id") if ids else F.lit(None)).alias("page_id"), "url", "html")
+    texts = {r.text for r in extraction.extract_text(pages).select("text").distinct().collect()}
+    assert texts == {"\n".join(["Some words"] * paragraphs)}
+
+
 def test_odd_pages(spark, labeller):
     long = "<article>" + "<p>word</p>" * 30_000 + "</article>"
     odd = [None, "", "<", "<p", "<!-- x", "<script>a</p>", "<article></article>", long, "<a '" * 3_000]
