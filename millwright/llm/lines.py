@@ -1,210 +1,77 @@
 """Drop lines that repeat an earlier line of the corpus, exactly or but for one word in ten.
 
-Lines are compared by their lower-cased words. Every line stands for all
-variants within one edit: itself, and itself with one word left out. Equal
-variants join; two lines that leave out a word at the same place differ by
-that word, and a line that equals another's variant lacks one word of it. The
-edit distance of what joins is verified, and the earliest line stays.
-
-Lines that are one word apart agree before the middle or after it. So only
-lines that share such a half with a different line make variants, and only
-leave out words of the other half. This loses no pair, and it spares most
-lines, which are like no other.
-
-Lines of 20 words or more may differ by more than one word; ``long_lines``
-finds those.
+Lines are compared by their lower-cased words. Equal lines share a key.
+``near_lines`` finds the others: it joins lines on what is left of them when
+words are left out, and verifies the edit distance. The earliest line stays.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millwright.llm.common import short_lived, signed_hash, staged
-from millwright.llm.long_lines import near_long_lines
+from millwright.llm.common import short_lived, staged
+from millwright.llm.line_hashes import hashed_lines
+from millwright.llm.near_lines import EDIT_SHARE, SLOTS, near_lines, slot_weights
 
 #: Lines with fewer words must be equal: one word is a large part of them.
-EDIT_WORDS = 10
-#: Size of the bit map of wanted lines, a power of two: 4 MB.
-FILTER_BITS = 1 << 25
-_FIRST = "struct<doc_id:bigint,line:int>"
-
-
-def half_keys(words: list[bytes]) -> list[int]:
-    """Keys of which two lists of words share one if they are one edit apart.
-
-    With ``n`` words in the shorter list, either the first ``n // 2`` words
-    agree or the last ``n - n // 2``. The length is the keys' seed.
-    """
-    keys = []
-    for n in (len(words), len(words) - 1):
-        keys.append(signed_hash(b" ".join(words[: n // 2]), 2 * n))
-        keys.append(signed_hash(b" ".join(words[len(words) - n + n // 2 :]), 2 * n + 1))
-    return keys
-
-
-def variants(words: list[bytes], start_shared: bool, end_shared: bool) -> Iterator[tuple[int, int]]:
-    """The line's key at place -1, then the key without each word and that word's place.
-
-    Words of a half count only if another line shares the other half.
-    """
-    text = b" ".join(words)
-    wanted = range(0 if end_shared else (len(words) - 1) // 2, len(words) if start_shared else len(words) // 2 + 1)
-    yield signed_hash(text), -1
-    start = 0
-    for place, word in enumerate(words):
-        end = start + len(word) + 1
-        if place in wanted:
-            yield signed_hash(text[:start] + text[end:] if end <= len(text) else text[: start - 1]), place
-        start = end
-
-
-def one_edit_apart(a: list[bytes], b: list[bytes]) -> bool:
-    """Whether inserting, dropping or replacing at most one word makes the lists equal."""
-    if len(a) > len(b):
-        a, b = b, a
-    same = next((i for i, (x, y) in enumerate(zip(a, b, strict=False)) if x != y), len(a))
-    return len(b) - len(a) <= 1 and a[same + (len(a) == len(b)) :] == b[same + 1 :]
+EDIT_WORDS = EDIT_SHARE
 
 
 def _line_table(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``line`` and keys of every line that has words."""
+    """``doc_id``, ``version`` (hash of the text), ``line`` and ``key`` of every line that has words.
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["doc_id", "line", "key", "half0", "half1", "half2", "half3"]
-        kinds = [pa.int64(), pa.int32(), *[pa.int64()] * 5]
-        for batch in batches:
-            rows = []
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                for line, content in enumerate((text.as_py() or b"").split(b"\n")):
-                    if words := content.lower().split():
-                        halves = half_keys(words) if len(words) >= EDIT_WORDS else [None] * 4
-                        rows.append((doc_id, line, signed_hash(b" ".join(words)), *halves))
-            columns = zip(*rows, strict=True) if rows else [[]] * len(names)
-            arrays = [pa.array(c, kind) for c, kind in zip(columns, kinds, strict=True)]
-            yield pa.RecordBatch.from_arrays(arrays, names)
-
-    halves = "half0 long, half1 long, half2 long, half3 long"
-    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
-    return rows.mapInArrow(run, f"doc_id long, line int, key long, {halves}")
-
-
-def _alike(distinct: DataFrame) -> DataFrame:
-    """Keys of lines that share a half with another line, and which half: start or end."""
-    halves = distinct.where("half0 is not null").select(
-        "key", F.posexplode(F.array("half0", "half1", "half2", "half3")).alias("place", "half")
-    )
-    shared = halves.groupBy("half").agg(F.min("key").alias("least"), F.max("key").alias("most"))
-    at_end = F.col("place") % 2 == 1
-    return (
-        halves.join(shared.where("least != most").select("half"), "half")
-        .groupBy("key")
-        .agg(F.max(~at_end).alias("start_shared"), F.max(at_end).alias("end_shared"))
-    )
-
-
-def _texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The ``wanted`` lines with their words, found by their keys.
-
-    A bit map of fixed size tells the tasks which keys may be wanted, so few
-    other lines are shuffled; the join then decides.
+    Each task adds rows with ``slot`` and ``uses`` that count its words.
     """
-    slot = F.col("key").bitwiseAND(FILTER_BITS - 1)
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (slot % 64).cast("int"))
-    bits = wanted.groupBy(F.shiftright(slot, 6).alias("place")).agg(F.bit_or(bit).alias("bits")).toPandas()
-    filled = np.zeros(FILTER_BITS // 64, "<i8")
-    filled[bits["place"].to_numpy(int)] = bits["bits"]
-    maybe = filled.tobytes()
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = {}
-            for text in batch.column(0):
-                for line in (text.as_py() or b"").lower().split(b"\n"):
-                    words = line.split()
-                    if len(words) >= EDIT_WORDS:
-                        key = signed_hash(joined := b" ".join(words))
-                        slot = key & (FILTER_BITS - 1)
-                        if maybe[slot >> 3] >> (slot & 7) & 1:
-                            found[key] = joined
-            columns = [pa.array(found.keys(), pa.int64()), pa.array(found.values(), pa.binary())]
-            yield pa.RecordBatch.from_arrays(columns, ["key", "words"])
-
-    texts = docs.select(F.col("text").cast("binary")).mapInArrow(run, "key long, words binary")
-    return wanted.join(texts.dropDuplicates(["key"]), "key").select(
-        "key", "first", "start_shared", "end_shared", "words"
-    )
-
-
-def _near_repeats(texts: DataFrame, stage: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Keys of the lines that are one edit from an earlier one."""
+    places = [("doc_id", pa.int64()), ("version", pa.int64()), ("line", pa.int32()), ("key", pa.int64())]
+    schema = pa.schema([*places, ("slot", pa.int32()), ("uses", pa.int64())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        uses = np.zeros(SLOTS, np.int64)
         for batch in batches:
-            columns = (batch.column(i).to_pylist() for i in (4, 2, 3))
-            for i, (words, *shared) in enumerate(zip(*columns, strict=True)):
-                made = list(variants(words.split(b" "), *shared))
-                variant, place = zip(*made, strict=True)
-                row = [pa.array(variant, pa.int64()), pa.array(place, pa.int32())]
-                same = [pa.array([column[i].as_py()] * len(made), column.type) for column in batch.columns[:2]]
-                yield pa.RecordBatch.from_arrays([*same, *row], ["key", "first", "variant", "place"])
-
-    made = stage(texts.mapInArrow(run, f"key long, first {_FIRST}, variant long, place int"))
-    by_place = made.groupBy("variant", "place").agg(F.min("first").alias("earliest"))
-    by_variant = by_place.groupBy("variant").agg(
-        F.min("earliest").alias("any"), F.min(F.when(F.col("place") == -1, F.col("earliest"))).alias("whole")
-    )
-    earlier = F.when(F.col("place") == -1, F.col("any")).otherwise(F.least("earliest", "whole"))
-    met = (
-        made.join(by_place, ["variant", "place"])
-        .join(by_variant, "variant")
-        .select("key", "first", earlier.alias("earlier"))
-        .where(F.col("earlier") < F.col("first"))
-        .select("key", "earlier")
-        .distinct()
-    )
-    apart = F.udf(lambda a, b: one_edit_apart(a.split(b" "), b.split(b" ")), "boolean")
-    own = texts.select("key", "words")
-    other = texts.select(F.col("first").alias("earlier"), F.col("words").alias("others"))
-    pairs = met.join(own, "key").join(other, "earlier")
-    return pairs.where(apart("words", "others")).select("key").distinct()
+            for lines in hashed_lines(batch.column(2)):
+                uses += np.bincount((lines.words & np.uint64(SLOTS - 1)).astype(np.int64), minlength=SLOTS)
+                columns = [
+                    *[column.take(pa.array(lines.row)) for column in batch.columns[:2]],
+                    pa.array(lines.number.astype(np.int32)),
+                    pa.array(lines.key.view(np.int64)),
+                    *[pa.nulls(len(lines.key), kind) for kind in schema.types[4:]],
+                ]
+                yield pa.RecordBatch.from_arrays(columns, schema=schema)
+        slots = np.flatnonzero(uses)
+        columns = [pa.nulls(len(slots), kind) for kind in schema.types[:4]]
+        columns += [pa.array(slots.astype(np.int32)), pa.array(uses[slots])]
+        yield pa.RecordBatch.from_arrays(columns, schema=schema)
+
+    rows = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text"), F.col("text").cast("binary"))
+    return rows.mapInArrow(run, "doc_id long, version long, line int, key long, slot int, uses long")
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and ``lines``, the numbers (from 0) of its lines that repeat earlier ones.
+    """``doc_id``, ``version`` and ``lines``, the numbers (from 0) of its lines that repeat earlier ones.
 
     Earlier means in a document with a smaller ``doc_id``, or further up in
-    the same one. A line may differ from the earlier one by a word for every
-    ten words of the shorter of the two. Lines without words never count as
-    repeats, and lines of fewer than ``EDIT_WORDS`` words only repeat lines
-    with the same words.
+    the same one; documents without an id come first. ``version``, a hash of the
+    text, tells different texts with the same id (or none) apart and orders them. A line may differ from the
+    earlier one by a word for every ten words of the shorter of the two, so lines
+    of fewer than ``EDIT_WORDS`` words only repeat lines with the same words. Lines
+    without words never count as repeats.
     """
     with short_lived(docs.sparkSession, "lines") as stage:
-        with short_lived(docs.sparkSession, "lines") as stage_wide:
-            wide = stage_wide(_line_table(docs))
-            wide_firsts = stage_wide(
-                wide.groupBy("key").agg(
-                    F.min(F.struct("doc_id", "line")).alias("first"),
-                    *[F.max(f"half{i}").alias(f"half{i}") for i in range(4)],
-                )
-            )
-            lines = stage(wide.select("doc_id", "line", "key"))
-            firsts = stage(wide_firsts.select("key", "first"))
-            alike = stage(_alike(wide_firsts))
-        texts = stage(_texts(docs, firsts.join(alike, "key")))
-        near = stage(_near_repeats(texts, stage))
-        with short_lived(docs.sparkSession, "lines") as stage_long:
-            near = stage(near.union(near_long_lines(docs, firsts, stage_long)).distinct())
-        near = near.withColumn("near", F.lit(True))
+        table = stage(_line_table(docs))
+        lines = table.where("slot is null").select(F.struct("doc_id", "version", "line").alias("place"), "key")
+        firsts = stage(lines.groupBy("key").agg(F.min("place").alias("first")))
+        weights = slot_weights(table.where("slot is not null"))
+        near = near_lines(docs, firsts, weights, stage).distinct().withColumn("near", F.lit(True))
         repeats = (
             lines.join(firsts.join(near, "key", "left"), "key")
-            .where(F.col("near") | (F.struct("doc_id", "line") != F.col("first")))
-            .groupBy("doc_id")
-            .agg(F.collect_set("line").alias("lines"))
+            .where(F.col("near") | ~F.col("place").eqNullSafe(F.col("first")))
+            .groupBy("place.doc_id", "place.version")
+            .agg(F.collect_set("place.line").alias("lines"))
         )
         return staged(repeats, "lines")
 
@@ -214,11 +81,11 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
 
     Texts keep their other lines as they are, and ``n_chars`` follows the
     text if there is such a column. Documents left without any words go;
-    those that had none before stay. Rows that repeat a ``doc_id`` lose the
-    same lines. Adds ``dropped_lines``.
+    those that had none before stay. Rows with the same ``doc_id`` (or none)
+    and the same text lose the same lines. Adds ``dropped_lines``.
     """
     repeats = repeated_lines(docs).select(
-        F.col("doc_id").alias("_doc_id"), F.col("lines").alias("_lines")
+        F.col("doc_id").alias("_doc_id"), F.col("version").alias("_version"), F.col("lines").alias("_lines")
     )
 
     @F.udf("string", useArrow=True)
@@ -227,7 +94,8 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
         return text and "\n".join(x for i, x in enumerate(text.split("\n")) if i not in gone)
 
     cut = F.col("_lines").isNotNull()
-    joined = docs.join(repeats, F.col("doc_id") == F.col("_doc_id"), "left")
+    same = F.col("doc_id").eqNullSafe(F.col("_doc_id")) & (F.xxhash64("text") == F.col("_version"))
+    joined = docs.join(repeats, same, "left")
     text = F.when(cut, without(F.when(cut, F.col("text")), "_lines")).otherwise(F.col("text"))
     changed = {"text": text, "dropped_lines": F.coalesce(F.size("_lines"), F.lit(0))}
     result = joined.withColumns(changed).where(~cut | F.col("text").rlike(r"[^\x20\x09-\x0D]"))

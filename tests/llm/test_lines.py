@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import random
 
-from millwright.llm import lines
+import numpy as np
+import pyarrow as pa
+
+from millwright.llm import line_hashes, lines, near_lines
 
 SCHEMA = "doc_id long, text string, n_chars int, lines string, key int"
 
@@ -73,12 +76,44 @@ def test_odd_rows(spark):
     assert lines.drop_repeated_lines(table.limit(0)).count() == 0
 
 
-def test_one_edit_apart():
-    a = b"a b c d".split()
-    for same in (b"a b c d", b"a c d", b"a b c", b"x a b c d", b"a b x d", b"a b c d d"):
-        assert lines.one_edit_apart(a, same.split()) and lines.one_edit_apart(same.split(), a)
-    for other in (b"a b", b"b a c d", b"x b c x", b"a b c d e f", b"b c d e"):
-        assert not lines.one_edit_apart(a, other.split()) and not lines.one_edit_apart(other.split(), a)
+def test_different_texts_with_the_same_id_or_none(spark):
+    rows = [(None, "a\nb"), (None, "c\na"), (5, "d\na"), (5, "e\nf"), (6, "f\ng")]
+    table = spark.createDataFrame([(*r, 0, "", 0) for r in rows], SCHEMA)
+    kept = [r.text for r in lines.drop_repeated_lines(table).collect()]
+    assert sorted("\n".join(kept).split("\n")) == list("abcdefg")
+    assert "d" in kept and "e\nf" in kept and "g" in kept
+
+
+def test_lines_within_the_edit_bound_share_a_variant():
+    """Whatever the words' weights are, also where few different words repeat."""
+    rng = random.Random(3)
+    for trial in range(400):
+        line = rng.choices("abcdefghijklmnop"[: rng.randint(1, 16)], k=rng.randint(10, 60))
+        other = list(line)
+        for _ in range(len(line) // 10):
+            at = rng.randrange(len(other))
+            other[at : at + rng.randint(0, 1)] = rng.choice([[], ["z"], ["a"]])
+        if min(len(line), len(other)) // 10 < len(line) // 10:
+            continue
+        weights = np.random.default_rng(trial).integers(0, 9, near_lines.SLOTS).astype(np.uint64)
+        texts = pa.array([" ".join(line).encode(), " ".join(other).encode()])
+        (lines_,) = line_hashes.hashed_lines(texts)
+        row, variants = near_lines.rarest_pairs(lines_, weights)
+        assert set(variants[row == 0]) & set(variants[row == 1])
+
+
+def test_hashed_lines_in_blocks(monkeypatch):
+    """Texts cut into blocks give the same lines as whole ones."""
+    texts = pa.array([b"A b\n\n c\td \r\n", None, b"", b"\n\na  B\n" + b"c d\n" * 9, b"ab\nc d"])
+    (whole,) = line_hashes.hashed_lines(texts)
+    monkeypatch.setattr(line_hashes, "BLOCK_BYTES", 5)
+    parts = list(line_hashes.hashed_lines(texts))
+    assert len(parts) > 3
+    for name in ("row", "number", "key", "size", "words"):
+        assert np.concatenate([getattr(part, name) for part in parts]).tolist() == getattr(whole, name).tolist()
+    assert whole.row.tolist() == [0, 0, *[3] * 10, 4, 4]
+    assert whole.number.tolist() == [0, 2, *range(2, 12), 0, 1]
+    assert len(set(whole.key.tolist())) == 3
 
 
 def plain_distance(a: list[str], b: list[str]) -> int:
