@@ -71,12 +71,13 @@ def linked_vectors(vectors: DataFrame, cosine: float = 0.98) -> DataFrame:
     and their cosine is at least ``cosine``. Returns for every row ``vec_id``,
     ``n_links``, ``component_id`` (the smallest ``vec_id`` reachable) and
     ``kept``, true for the one vector of each component to keep. Null, zero
-    and non-finite vectors and null labels link with nothing. Rows that repeat
-    an id count as vectors of their own.
+    and non-finite vectors and null labels link with nothing. Rows
+    without an id link with nothing either, have no component and are kept.
+    Different vectors with the same id share their links, which are added up.
     """
     rows = vectors.select("vec_id", F.col("label").cast("long"), "embedding")
     distinct = staged(
-        usable_vectors(rows.where("label is not null"))
+        usable_vectors(rows.where("label is not null and vec_id is not null"))
         .groupBy("label", "embedding", "dimensions")
         .agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")),
         "similar-vectors",
@@ -129,12 +130,13 @@ def linked_vectors(vectors: DataFrame, cosine: float = 0.98) -> DataFrame:
             F.coalesce("root", "vec_id").alias("component_id"),
         )
     )
-    component = F.coalesce("component_id", "vec_id")
+    known = F.col("vec_id").isNotNull()
+    component = F.when(known, F.coalesce("component_id", "vec_id"))
     return rows.join(groups, ["label", "embedding"], "left").select(
         "vec_id",
-        F.coalesce("n_links", F.lit(0).cast("long")).alias("n_links"),
+        F.coalesce(F.when(known, F.col("n_links")), F.lit(0).cast("long")).alias("n_links"),
         component.alias("component_id"),
-        (F.col("vec_id") == component).alias("kept"),
+        F.col("vec_id").eqNullSafe(component).alias("kept"),
     )
 
 

@@ -97,3 +97,13 @@ def test_links_match_all_pairs(spark, monkeypatch):
     assert [found[i].component_id for i in range(len(x))] == group.tolist()
     for i, *_ in ODD:
         assert tuple(found[i]) == (i, 0, i, True)
+
+
+def test_vectors_without_an_id_link_with_nothing(spark):
+    same = [1.0, 2.0]
+    rows = [(None, same, 1), (None, same, 1), (2**60 + 1, same, 1), (2**60 + 3, same, 1)]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")
+    found = similar_vectors.linked_vectors(vectors).collect()
+    alone, first = (None, 0, None, True), 2**60 + 1
+    expected = [alone, alone, (first, 1, first, True), (first + 2, 1, first, False)]
+    assert sorted(map(tuple, found), key=lambda row: row[0] or 0) == expected
