@@ -36,16 +36,33 @@ def _sequence_hashes(items: np.ndarray, start: np.ndarray, size: np.ndarray) ->
     return mixed(np.add.reduceat(mixed(items + place * np.uint64(0x9E3779B97F4A7C15)), start))
 
 
+#: The low 0 to 8 bytes of a number.
+_LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
+
+
+def _word_hashes(text: bytes, start: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """A hash of each word of ``text``, taken in steps of eight bytes."""
+    eights = np.ndarray(len(text), "<u8", text + bytes(8), strides=(1,))
+    hashes = mixed(size.astype(np.uint64) ^ mixed(eights[start] & _LOW_BYTES[np.minimum(size, 8)]))
+    more, done = np.flatnonzero(size > 8), 8
+    while len(more):
+        part = eights[start[more] + done] & _LOW_BYTES[np.minimum(size[more] - done, 8)]
+        hashes[more] = mixed(hashes[more] * np.uint64(3) ^ part)
+        done += 8
+        more = more[size[more] > done]
+    return hashes
+
+
 def _hashed(pieces: list[tuple[int, int, bytes]]) -> Lines | None:
-    text = np.frombuffer(b"\n".join(piece for *_, piece in pieces).lower(), np.uint8)
+    joined = b"\n".join(piece for *_, piece in pieces).lower()
+    text = np.frombuffer(joined, np.uint8)
     blank = (text == 32) | (text - np.uint8(9) < 5)
     edges = np.flatnonzero(np.diff(blank, prepend=True, append=True))
     if not len(edges):
         return None
-    size = edges[1::2] - edges[::2]
-    words = _sequence_hashes(text[~blank].astype(np.uint64) + np.uint64(1), np.cumsum(size) - size, size)
+    words = _word_hashes(joined, edges[::2], edges[1::2] - edges[::2])
 
-    line = np.searchsorted(np.flatnonzero(text == 10), edges[::2])
+    line = np.cumsum(text == 10, dtype=np.int32)[edges[::2]]
     start = np.flatnonzero(np.diff(line, prepend=-1))
     size = np.diff(start, append=len(words))
     line = line[start]

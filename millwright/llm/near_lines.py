@@ -10,10 +10,10 @@ alike have a variant, the pair that is left, in common. This loses no line.
 How rare a pair is follows from how often its words occur in the corpus. A
 common phrase is therefore no variant of lines that have anything rarer.
 
-Lines with a common variant are compared with the earliest line that has it,
+Lines with a common variant are compared with the ``EARLIEST`` lines that have it,
 which settles most repeats however many there are. Only the others are
-compared with all earlier lines of the variant. Each word flips one of 128 bits
-of its line, and a pair of lines whose bits differ in more than two places an edit
+compared with all other earlier lines of the variant. Each word flips one of 256 bits
+of its line, and a pair of lines whose bits differ in more places than edits explain
 is passed over before its edit distance is taken.
 """
 
@@ -23,13 +23,17 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millwright.llm.line_hashes import Lines, hashed_lines, mixed
 
 #: Words of a line for each edit.
 EDIT_SHARE = 10
+#: Lines of each variant that all its others are compared with first.
+EARLIEST = 16
+#: Columns with 64 bits each that the words of a line flip.
+ODD = ["odd0", "odd1", "odd2", "odd3"]
 #: Words are counted in so many slots, a power of two.
 SLOTS = 1 << 16
 #: Size of the bit map of wanted lines, a power of two: 4 MB.
@@ -47,12 +51,12 @@ def slot_weights(uses: DataFrame) -> np.ndarray:
 def rarest_pairs(lines: Lines, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Line and hash of the variants of all ``lines``."""
     line = np.repeat(np.arange(len(lines.size)), lines.size)
-    words, slots = lines.words, lines.words & np.uint64(SLOTS - 1)
-    pairs = mixed(words[:-1] * np.uint64(3) + words[1:])
-    common = weights[slots[:-1]] + weights[slots[1:]]
-    inside = (line[:-1] == line[1:]) & (lines.size[line[:-1]] >= EDIT_SHARE)
-    ranked, line = (common << np.uint64(56) | pairs >> np.uint64(8))[inside], line[:-1][inside]
-    order = np.lexsort((ranked, line))
+    inside = np.flatnonzero((line[:-1] == line[1:]) & (lines.size >= EDIT_SHARE)[line[:-1]])
+    line, first, second = line[inside], lines.words[inside], lines.words[inside + 1]
+    common = weights[first & np.uint64(SLOTS - 1)] + weights[second & np.uint64(SLOTS - 1)]
+    ranked = common << np.uint64(56) | mixed(first * np.uint64(3) + second) >> np.uint64(8)
+    # One number sorts by line and rank, several times as fast as two; its 40 bits of rank tell a line's pairs apart.
+    order = np.argsort(line.astype(np.uint64) << np.uint64(40) | ranked >> np.uint64(24))
     ranked, line = ranked[order], line[order]
     new = np.diff(line, prepend=-1) != 0
     new[1:] |= ranked[1:] != ranked[:-1]
@@ -76,8 +80,8 @@ def _summaries(docs: DataFrame, weights: np.ndarray) -> DataFrame:
                 line, variants = rarest_pairs(lines, weights)
                 own, _ = _runs(line)
                 bits = np.uint64(1) << (lines.words >> np.uint64(58))
-                side = (lines.words >> np.uint64(57) & np.uint64(1)).astype(bool)
-                odd = [np.bitwise_xor.reduceat(np.where(s, bits, np.uint64(0)), lines.start) for s in (~side, side)]
+                side = lines.words >> np.uint64(56) & np.uint64(3)
+                odd = [np.bitwise_xor.reduceat(bits * (side == i), lines.start) for i in range(len(ODD))]
                 offsets = pa.array(np.append(own, len(line)).astype(np.int32))
                 columns = [
                     pa.array(lines.key[line[own]].view(np.int64)),
@@ -85,10 +89,11 @@ def _summaries(docs: DataFrame, weights: np.ndarray) -> DataFrame:
                     *[pa.array(o[line[own]].view(np.int64)) for o in odd],
                     pa.ListArray.from_arrays(offsets, pa.array(variants.view(np.int64))),
                 ]
-                yield pa.RecordBatch.from_arrays(columns, ["key", "words", "odd0", "odd1", "variants"])
+                yield pa.RecordBatch.from_arrays(columns, ["key", "words", *ODD, "variants"])
 
     texts = docs.select(F.col("text").cast("binary"))
-    return texts.mapInArrow(run, "key long, words int, odd0 long, odd1 long, variants array<long>")
+    odd = ", ".join(f"{name} long" for name in ODD)
+    return texts.mapInArrow(run, f"key long, words int, {odd}, variants array<long>")
 
 
 def _codes(docs: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -125,13 +130,16 @@ def _edits(a: str, b: str) -> Column:
 
 
 def _may_be_alike(a: str, b: str) -> Column:
-    """Whether ``b`` is earlier, and neither length nor bits rule the pair out."""
-    edits = _edits(a, b)
-    flipped = F.expr(f"bit_count({a}.odd0 ^ {b}.odd0) + bit_count({a}.odd1 ^ {b}.odd1)")
+    """Whether ``b`` is earlier, and neither length nor bits rule the pair out.
+
+    A replaced word flips two bits; a word that is added or dropped flips one.
+    """
+    edits, longer = _edits(a, b), F.expr(f"abs({a}.words - {b}.words)")
+    flipped = F.expr(" + ".join(f"bit_count({a}.{name} ^ {b}.{name})" for name in ODD))
     return (
         F.expr(f"{b}.first < {a}.first")
-        & (F.expr(f"abs({a}.words - {b}.words)") <= edits)
-        & (flipped <= 2 * edits)
+        & (longer <= edits)
+        & (flipped <= 2 * edits - longer)
     )
 
 
@@ -151,19 +159,26 @@ def near_lines(
     met = stage(met.join(about.join(firsts, "key"), "key"))
 
     pair = [F.col("a.key").alias("later"), F.col("b.key").alias("earlier"), _edits("a", "b").alias("edits")]
-    earliest = met.groupBy("variant").agg(F.min(F.struct("first", "key", "words", "odd0", "odd1")).alias("b"))
-    with_earliest = met.alias("a").join(earliest, "variant").where(_may_be_alike("a", "b"))
-    likely = stage(with_earliest.select(*pair).distinct())
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def compared(a: DataFrame, b: DataFrame) -> DataFrame:
+        same = F.col("a.variant") == F.col("b.variant")
+        return stage(a.alias("a").join(b.alias("b"), same & _may_be_alike("a", "b")).select(*pair).distinct())
 
     def alike(pairs: DataFrame) -> DataFrame:
         ends = pairs.select(F.explode(F.array("later", "earlier")).alias("key")).distinct()
         codes = stage(_codes(docs, stage(ends)))
-        both = pairs.join(codes.select(F.col("key").alias("later"), F.col("code").alias("a")), "later").join(
-            codes.select(F.col("key").alias("earlier"), F.col("code").alias("b")), "earlier"
+        # The pairs take little room but much time, so they are dealt by number, not by size.
+        both = (
+            pairs.repartition(tasks, "later", "earlier")
+            .join(codes.select(F.col("key").alias("later"), F.col("code").alias("a")), "later")
+            .join(codes.select(F.col("key").alias("earlier"), F.col("code").alias("b")), "earlier")
         )
         return stage(both.where("levenshtein(a, b, edits) >= 0").select(F.col("later").alias("key")).distinct())
 
-    settled = alike(likely)
-    rest = met.join(settled, "key", "left_anti").alias("a")
-    others = rest.join(met.alias("b"), (F.col("a.variant") == F.col("b.variant")) & _may_be_alike("a", "b"))
-    return settled.union(alike(stage(others.select(*pair).distinct().join(likely, ["later", "earlier"], "left_anti"))))
+    rank = F.row_number().over(Window.partitionBy("variant").orderBy("first"))
+    earliest = stage(met.withColumn("rank", rank).where(F.col("rank") <= EARLIEST))
+    settled = alike(compared(met, earliest))
+    more = earliest.where(F.col("rank") == EARLIEST).select("variant", F.col("first").alias("last"))
+    further = met.join(more, "variant").where(F.col("first") > F.col("last"))
+    return settled.union(alike(compared(further.join(settled, "key", "left_anti"), further)))
