@@ -90,26 +90,25 @@ def check_type_bounds(df: DataFrame, contract: Contract) -> DataFrame:
 def check_unique(df: DataFrame, contract: Contract) -> DataFrame | None:
     """Key values held by more than one row (NULLs collide), with their row count.
 
-    The values of all keys of a table are counted together, in one pass.
+    Each key is counted on its own, in its own types: a task then holds a few
+    numbers per value, and only repeated values are turned into text.
     """
     keys = [cols for cols in (contract.key, *contract.unique) if all(c in df.columns for c in cols)]
     if not keys:
         return None
-    held = [
-        F.struct(
+    found = [
+        df.groupBy(*cols)
+        .agg(F.count(F.lit(1)).alias("rows"))
+        .filter(F.col("rows") > 1)
+        .select(
+            F.lit(contract.name).alias("table_name"),
             F.lit(f"unique:{','.join(cols)}").alias("rule"),
-            F.array(*[F.col(c).cast("string") for c in cols]).alias("held"),
+            _key_text(cols).alias("row_key"),
+            "rows",
         )
         for cols in keys
     ]
-    text = F.array_join(F.col("held"), "|", "NULL")
-    return (
-        df.select(F.inline(F.array(*held)))
-        .groupBy("rule", "held")
-        .agg(F.count(F.lit(1)).alias("rows"))
-        .filter(F.col("rows") > 1)
-        .select(F.lit(contract.name).alias("table_name"), "rule", text.alias("row_key"), "rows")
-    )
+    return reduce(lambda a, b: a.unionByName(b), found)
 
 
 def check_foreign_keys(df: DataFrame, contract: Contract, parents: dict[str, DataFrame]) -> DataFrame | None:

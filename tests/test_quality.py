@@ -13,6 +13,7 @@ from millwright.operators.quality import (
     audit_summary,
     audit_tables,
     check_table,
+    check_unique,
     delete_with_references,
 )
 from millwright.sources.tables import CONTRACTS
@@ -153,3 +154,15 @@ def test_cancelled_orders_job_writes_what_is_left(spark, medium_dir, tmp_path):
     assert rows[("production_logs", "cascade_deleted")] == logs.join(ids, "production_order_id", "left_semi").count() > 0
     left = spark.read.parquet(f"{tmp_path}/production_logs")
     assert left.count() == logs.join(ids, "production_order_id", "left_anti").count()
+
+
+def test_keys_are_counted_in_their_own_types(spark, capsys):
+    rows = [(1, 5, 7), (1, 5, None), (2, 5, None), (None, 6, 8)]
+    lines = spark.createDataFrame(rows, "purchase_order_line_id long, purchase_order_id long, item_id long")
+    repeated = check_unique(lines, CONTRACTS["purchase_order_lines"])
+    repeated.explain()
+    assert "keys=[purchase_order_line_id" in capsys.readouterr().out
+    assert {(r.rule, r.row_key, r.rows) for r in repeated.collect()} == {
+        ("unique:purchase_order_line_id", "1", 2),
+        ("unique:purchase_order_id,item_id", "5|NULL", 2),
+    }
