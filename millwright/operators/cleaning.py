@@ -16,11 +16,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from millwright.operators.quantiles import exact_quantiles
+from millwright.session import ensure_checkpoint_dir
 from millwright.sources.tables import INPUT_FILE, INPUT_ROW, Contract, spark_type
 
 NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 TEXT_FILLER = "Unknown"
 
+#: Repeated keys up to this number are broadcast (some 100 bytes each) instead of shuffling the rows.
+BROADCAST_KEYS = 2_000_000
+
 # Text that pandas-style readers take for a missing value.
 NULL_TOKENS = ("", "None", "NA", "N/A", "NULL", "null", "NaN", "nan", "n/a", "<NA>", "#N/A")
 
@@ -130,6 +134,21 @@ def fill_remaining(df: DataFrame, keep=(), skip=()) -> DataFrame:
     return df.withColumns(cols) if cols else df
 
 
+def repeated_keys(df: DataFrame, key) -> tuple[DataFrame, Column]:
+    """Key values held by more than one row, and the condition that a row of ``df`` holds one.
+
+    Only the keys are shuffled to find them. The result is stored in the
+    checkpoint folder, so this runs a job. Up to ``BROADCAST_KEYS`` values are
+    broadcast to whatever joins them, so rows need not be shuffled to be looked up.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    counts = df.groupBy(*key).agg(F.count(F.lit(1)).alias("_rows"))
+    repeated = counts.where("_rows > 1").select(*[F.col(c).alias(f"_repeated_{c}") for c in key]).checkpoint()
+    if repeated.count() <= BROADCAST_KEYS:
+        repeated = F.broadcast(repeated)
+    return repeated, reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_repeated_{c}")) for c in key])
+
+
 def drop_key_duplicates(df: DataFrame, key, order: list[str]) -> DataFrame:
     """Keep the first row of each key in the given order (exact repeats included).
 
@@ -139,9 +158,7 @@ def drop_key_duplicates(df: DataFrame, key, order: list[str]) -> DataFrame:
     never has to be gathered into one task.
     """
     others = [c for c in df.columns if c not in key]
-    counts = df.groupBy(*key).agg(F.count(F.lit(1)).alias("_rows"))
-    repeated = counts.where("_rows > 1").select(*[F.col(c).alias(f"_repeated_{c}") for c in key])
-    same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_repeated_{c}")) for c in key])
+    repeated, same = repeated_keys(df, key)
     first = (
         df.join(repeated, same, "left_semi")
         .groupBy(*key)

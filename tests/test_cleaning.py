@@ -9,6 +9,7 @@ import pandas as pd
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from millwright.operators import cleaning
 from millwright.operators.cleaning import (
     clean_table,
     cleaning_report,
@@ -16,6 +17,7 @@ from millwright.operators.cleaning import (
     coerce_flag,
     coerce_numeric,
     coercion_report,
+    drop_key_duplicates,
     null_tokens_to_null,
 )
 from millwright.plans import etl
@@ -131,3 +133,21 @@ def test_keep_null_leaves_chosen_columns_unfilled(spark, tmp_path):
     filled = {r.purchase_order_id: r for r in clean_table(raw, CONTRACTS["purchase_orders"]).collect()}
     assert kept[2].supplier_id is None and kept[2].status is None and kept[2].total_amount == Decimal("0.00")
     assert filled[2].supplier_id == 0 and filled[2].status == "Unknown"
+
+
+def test_rows_are_not_shuffled_to_find_the_few_that_repeat(spark, monkeypatch, capsys):
+    rows = [(1, 0, "a"), (1, 1, "b"), (2, 2, "c"), (None, 4, "e"), (None, 3, "d")]
+    df = spark.createDataFrame(rows, "k long, at long, note string").repartition(3)
+    first = [(1, 0, "a"), (2, 2, "c"), (None, 3, "d")]
+    monkeypatch.setattr(cleaning, "BROADCAST_KEYS", 0)
+    assert sorted(map(tuple, drop_key_duplicates(df, ["k"], ["at"]).collect()), key=lambda r: r[1]) == first
+    monkeypatch.undo()
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        kept = drop_key_duplicates(df, ["k"], ["at"])
+        kept.explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "SortMergeJoin" not in capsys.readouterr().out
+    assert sorted(map(tuple, kept.collect()), key=lambda r: r[1]) == first
