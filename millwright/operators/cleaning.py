@@ -202,24 +202,21 @@ def cleaning_report(name: str, df: DataFrame, key: str | None = None) -> DataFra
 
     Rows ``(table_name, column_name, issue, rows)`` with rows > 0: NULLs per
     column that cleaning fills, exact repeats (column ``*``) and rows that
-    repeat the first column's value after exact repeats are gone. One
-    shuffle groups identical rows; the counts come from that grouping.
+    repeat the first column's value after exact repeats are gone. Identical
+    rows share that value, so only rows with a repeated one are grouped.
     """
     columns = df.columns
     key = key or columns[0]
-    grouped = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
-    stats = grouped.agg(
-        F.sum("_copies").alias("_rows"),
-        F.count(F.lit(1)).alias("_distinct_rows"),
-        F.countDistinct(key).alias("_distinct_keys"),
-        F.sum(F.when(F.col(key).isNull(), 1).otherwise(0)).alias("_null_key_groups"),
-        *[
-            F.sum(F.when(F.col(c).isNull(), F.col("_copies")).otherwise(0)).alias(f"n_{i}")
-            for i, c in enumerate(columns)
-        ],
-    )
+    nulls = df.agg(*[F.count_if(F.col(c).isNull()).alias(f"n_{i}") for i, c in enumerate(columns)])
+    repeated, same = repeated_keys(df, [key])
+    grouped = df.join(repeated, same, "left_semi").groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
     # countDistinct skips NULL keys; a NULL key still forms one group.
-    distinct_keys = F.col("_distinct_keys") + F.when(F.col("_null_key_groups") > 0, 1).otherwise(0)
+    distinct_keys = F.countDistinct(key) + F.coalesce(F.max(F.col(key).isNull().cast("int")), F.lit(0))
+    repeats = grouped.agg(
+        F.coalesce(F.sum(F.col("_copies") - 1), F.lit(0)).alias("_exact_repeats"),
+        (F.count(F.lit(1)) - distinct_keys).alias("_key_repeats"),
+    )
+    stats = nulls.crossJoin(repeats)
     entries = [
         F.struct(F.lit(c).alias("column_name"), F.lit("null_filled").alias("issue"), F.col(f"n_{i}").cast("long").alias("rows"))
         for i, c in enumerate(columns)
@@ -227,12 +224,12 @@ def cleaning_report(name: str, df: DataFrame, key: str | None = None) -> DataFra
         F.struct(
             F.lit("*").alias("column_name"),
             F.lit("exact_duplicate").alias("issue"),
-            (F.col("_rows") - F.col("_distinct_rows")).cast("long").alias("rows"),
+            F.col("_exact_repeats").cast("long").alias("rows"),
         ),
         F.struct(
             F.lit(key).alias("column_name"),
             F.lit("key_duplicate").alias("issue"),
-            (F.col("_distinct_rows") - distinct_keys).cast("long").alias("rows"),
+            F.col("_key_repeats").cast("long").alias("rows"),
         ),
     ]
     exploded = stats.select(F.explode(F.array(*entries)).alias("e")).select("e.*")

@@ -151,3 +151,18 @@ def test_rows_are_not_shuffled_to_find_the_few_that_repeat(spark, monkeypatch, c
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     assert "SortMergeJoin" not in capsys.readouterr().out
     assert sorted(map(tuple, kept.collect()), key=lambda r: r[1]) == first
+
+
+def test_cleaning_report_groups_only_rows_with_a_repeated_key(spark, capsys):
+    rows = [(None, "x"), (None, "x"), (None, "y"), (1, None), (2, "z"), (2, "z")]
+    df = spark.createDataFrame(rows, "reading_id long, note string")
+    report = cleaning_report("t", df)
+    report.explain()
+    assert "LeftSemi" in capsys.readouterr().out
+    assert {(r.column_name, r.issue): r.rows for r in report.collect()} == {
+        ("reading_id", "null_filled"): 3,
+        ("note", "null_filled"): 1,
+        ("*", "exact_duplicate"): 2,
+        ("reading_id", "key_duplicate"): 1,
+    }
+    assert cleaning_report("t", df.limit(0)).collect() == []
