@@ -19,6 +19,7 @@ from millwright.operators.ranking import Key, rank_rows
 from millwright.sources.tables import CONTRACTS, Contract, spark_type
 
 VIOLATION_COLUMNS = ["table_name", "rule", "row_key", "rows"]
+KEYS_PER_TASK = 1_000_000
 
 
 def _key_text(columns) -> Column:
@@ -91,13 +92,17 @@ def check_unique(df: DataFrame, contract: Contract) -> DataFrame | None:
     """Key values held by more than one row (NULLs collide), with their row count.
 
     Each key is counted on its own, in its own types: a task then holds a few
-    numbers per value, and only repeated values are turned into text.
+    numbers per value, and only repeated values are turned into text. Larger
+    tables get more tasks, so that each holds about ``KEYS_PER_TASK`` values.
     """
     keys = [cols for cols in (contract.key, *contract.unique) if all(c in df.columns for c in cols)]
     if not keys:
         return None
+    tasks = df.count() // KEYS_PER_TASK + 1
     found = [
-        df.groupBy(*cols)
+        df.select(*cols)
+        .repartition(tasks, *cols)
+        .groupBy(*cols)
         .agg(F.count(F.lit(1)).alias("rows"))
         .filter(F.col("rows") > 1)
         .select(

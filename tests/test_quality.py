@@ -166,3 +166,12 @@ def test_keys_are_counted_in_their_own_types(spark, capsys):
         ("unique:purchase_order_line_id", "1", 2),
         ("unique:purchase_order_id,item_id", "5|NULL", 2),
     }
+
+
+def test_larger_tables_count_their_keys_in_more_tasks(spark, monkeypatch, capsys):
+    monkeypatch.setattr("millwright.operators.quality.KEYS_PER_TASK", 10)
+    readings = spark.range(115).selectExpr("if(id < 3, null, id % 110) as reading_id")
+    repeated = check_unique(readings, CONTRACTS["sensor_readings"])
+    repeated.explain()
+    assert ", 12), REPARTITION_BY_NUM" in capsys.readouterr().out
+    assert {(r.row_key, r.rows) for r in repeated.collect()} == {("NULL", 3), ("3", 2), ("4", 2)}
