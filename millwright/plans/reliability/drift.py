@@ -65,10 +65,13 @@ def drifts(readings: DataFrame, measure: str) -> DataFrame:
     )
     in_order = Window.partitionBy("slice", *_CHART).orderBy("reading_ts", "reading_id", "value")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # Equal readings have no order of their own, so the first one taken is kept for all later sums.
+    by_place = Window.partitionBy("slice", *_CHART).orderBy("place")
+    until_here = by_place.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     charted = (
         sliced.select("*", F.inline(steps))
-        .withColumn("total", F.sum("step").over(so_far))
-        .withColumn("lowest", F.min("total").over(so_far))
+        .withColumns({"place": F.row_number().over(in_order), "total": F.sum("step").over(so_far)})
+        .withColumn("lowest", F.min("total").over(until_here))
     )
 
     earlier = Window.partitionBy(*_CHART).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
@@ -85,8 +88,8 @@ def drifts(readings: DataFrame, measure: str) -> DataFrame:
     summed = (
         charted.join(starts, ["slice", *_CHART])
         .withColumn("sum", before + F.col("total") - F.least("lowest_before", before + F.col("lowest")))
-        .withColumn("zeros", F.count(F.when(F.col("sum") == 0, 1)).over(so_far))
-        .withColumn("ends_slice", F.lead("slice").over(in_order).isNull())
+        .withColumn("zeros", F.count(F.when(F.col("sum") == 0, 1)).over(until_here))
+        .withColumn("ends_slice", F.lead("slice").over(by_place).isNull())
     )
 
     limit = 2 * SIGNAL * F.col("spread")

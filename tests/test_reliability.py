@@ -127,3 +127,18 @@ def test_drifts_match_a_loop_over_all_readings(spark, many_slices):
         found[r.machine_id].append(tuple(r)[1:])
     assert {machine: sorted(drifts) for machine, drifts in found.items()} == expected
     assert max(d[4] for d in expected[1]) > 500  # longer than a slice
+
+
+def test_repeated_readings_keep_one_order_in_all_sums(spark, many_slices):
+    rng = random.Random(9)
+    rows, expected, found = [], {}, {}
+    for machine in range(60):
+        values = [(TS(2024, 1, 1) + i * DAY, i, v) for i in range(100) for v in [rng.randint(4_000, 6_000) + 900 * (i % 40 > 25)] * 3]
+        n, total = len(values), sum(v for *_, v in values)
+        variance = (n * sum(v * v for *_, v in values) - total**2) / (n * (n - 1))
+        expected[machine] = charted(values, (2 * total + n) // (2 * n), int(variance**0.5 + 0.5))
+        rows += [(i, machine, at, Decimal(v) / 1000, 0) for at, i, v in values]
+        found[machine] = []
+    for r in reliability.sensor_shift_points(spark.createDataFrame(rows, READINGS)).collect():
+        found[r.machine_id].append(tuple(r)[1:])
+    assert {machine: sorted(drifts) for machine, drifts in found.items()} == expected
