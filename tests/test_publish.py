@@ -95,3 +95,13 @@ def test_registered_job_takes_target_and_reload(spark, small_dir, tmp_path):
     first = _counts(run_publish_plant_tables(spark, small_dir, target))
     assert _counts(run_publish_plant_tables(spark, small_dir, target))["TOTAL"] == (0, first["TOTAL"][1])
     assert _counts(run_publish_plant_tables(spark, small_dir, target, reload=True)) == first
+
+
+def test_repeated_keys_are_recorded_when_many_tasks_count_them(spark, small_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr("millwright.operators.quality.KEYS_PER_TASK", 5)
+    machines = PlantTables(spark, small_dir).machines
+    target = str(tmp_path / "t")
+    publish_tables(spark, {"machines": machines.unionAll(machines)}, target)
+    (run,) = storage.list_names(spark, f"{target}/_audit", "run-")
+    found = {r.rule: r.violations for r in spark.read.parquet(f"{target}/_audit/{run}/violations").collect()}
+    assert found["unique:machine_id"] == machines.select("machine_id").distinct().count()
