@@ -116,6 +116,19 @@ def check_unique(df: DataFrame, contract: Contract) -> DataFrame | None:
     return reduce(lambda a, b: a.unionByName(b), found)
 
 
+def _lookup_keys(keys: DataFrame) -> DataFrame:
+    """The distinct ``keys`` of a parent table, ready for a join that looks references up.
+
+    Tasks hold the keys of large parents as hash tables of about
+    ``KEYS_PER_TASK`` keys, and read the rows that refer to them one by one
+    instead of sorting them.
+    """
+    rows = keys.count()
+    if rows <= KEYS_PER_TASK:
+        return keys.distinct()
+    return keys.repartition(rows // KEYS_PER_TASK + 1, *keys.columns).distinct().hint("shuffle_hash")
+
+
 def check_foreign_keys(df: DataFrame, contract: Contract, parents: dict[str, DataFrame]) -> DataFrame | None:
     """Rows whose non-NULL reference finds no parent row.
 
@@ -130,7 +143,7 @@ def check_foreign_keys(df: DataFrame, contract: Contract, parents: dict[str, Dat
         names = [f"_parent{i}_{j}" for j in range(len(ref.columns))]
         keys = parents[ref.parent].select(*[F.col(p).alias(n) for p, n in zip(ref.parent_columns, names)])
         found = reduce(lambda a, b: a & b, [F.col(c) == F.col(n) for c, n in zip(ref.columns, names)])
-        rows = rows.join(keys.distinct(), found, "left")
+        rows = rows.join(_lookup_keys(keys), found, "left")
         present = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in ref.columns])
         rule = F.lit(f"reference:{','.join(ref.columns)}->{ref.parent}")
         broken.append(F.when(present & F.col(names[0]).isNull(), rule))

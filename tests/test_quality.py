@@ -12,6 +12,7 @@ from millwright.operators.quality import (
     assign_surrogate_keys,
     audit_summary,
     audit_tables,
+    check_foreign_keys,
     check_table,
     check_unique,
     delete_with_references,
@@ -175,3 +176,14 @@ def test_larger_tables_count_their_keys_in_more_tasks(spark, monkeypatch, capsys
     repeated.explain()
     assert ", 12), REPARTITION_BY_NUM" in capsys.readouterr().out
     assert {(r.row_key, r.rows) for r in repeated.collect()} == {("NULL", 3), ("3", 2), ("4", 2)}
+
+
+def test_references_to_large_parents_are_looked_up_without_sorting(spark, monkeypatch, capsys):
+    monkeypatch.setattr("millwright.operators.quality.KEYS_PER_TASK", 10)
+    orders = spark.range(50).selectExpr("id AS production_order_id")
+    logs = spark.range(60).selectExpr("id AS production_log_id", "nullif(id, 3) AS production_order_id")
+    found = check_foreign_keys(logs, CONTRACTS["production_logs"], {"production_orders": orders.union(orders)})
+    found.explain()
+    plan = capsys.readouterr().out
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+    assert sorted(int(r.row_key) for r in found.collect()) == list(range(50, 60))
