@@ -1,9 +1,8 @@
 """Sensor profiling and the anomaly classifier.
 
 Profiling (null counts, class balance, numeric summaries, correlation with
-the label) is plain aggregation. The model is a Spark ML pipeline: fill
-missing features with exact training medians, assemble a vector, and fit a
-random forest. The train/test split is exact and stratified: rows of each
+the label) is plain aggregation. The model is a random forest (see
+``forest``) in which exact training medians stand for missing features. The train/test split is exact and stratified: rows of each
 class are ranked by a seeded hash with the distributed ranking, and the first
 ceil(0.2 n) of every class go to test, whatever the partitioning.
 """
@@ -14,14 +13,12 @@ import math
 from decimal import Decimal
 from functools import reduce
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from millwright.operators.cleaning import column_medians
+from millwright.operators.forest import Forest, fit_forest
 from millwright.operators.quantiles import exact_quantiles
 from millwright.operators.ranking import asc, rank_rows
 
@@ -97,50 +94,22 @@ def stratified_split(
     return tagged.drop("_h", "_pos", "_class_rows")
 
 
-def median_fill_stage(medians: dict[str, float], features=FEATURES) -> SQLTransformer:
-    """A pipeline stage that casts features to double and fills NULLs with fixed medians."""
-    filled = ", ".join(
-        f"coalesce(CAST(`{c}` AS DOUBLE), CAST({medians[c]!r} AS DOUBLE)) AS `{c}_f`" for c in features
-    )
-    return SQLTransformer(statement=f"SELECT *, {filled} FROM __THIS__")
-
-
-def anomaly_estimator(
-    medians: dict[str, float],
+def train_anomaly_model(
+    train: DataFrame,
     features=FEATURES,
     label: str = LABEL,
     num_trees: int = 100,
     max_depth: int = 8,
-    max_bins: int = 64,
     seed: int = SEED,
-) -> Pipeline:
-    """Median fill, vector assembly and a seeded random forest."""
-    assembler = VectorAssembler(inputCols=[f"{c}_f" for c in features], outputCol="features")
-    forest = RandomForestClassifier(
-        featuresCol="features",
-        labelCol="_label",
-        predictionCol="_prediction",
-        numTrees=num_trees,
-        maxDepth=max_depth,
-        maxBins=max_bins,
-        seed=seed,
-    )
-    label_stage = SQLTransformer(statement=f"SELECT *, CAST(`{label}` AS DOUBLE) AS _label FROM __THIS__")
-    return Pipeline(stages=[median_fill_stage(medians, features), label_stage, assembler, forest])
-
-
-def train_anomaly_model(train: DataFrame, features=FEATURES, label: str = LABEL, **params) -> PipelineModel:
-    """Fit the pipeline; medians come from the training rows only."""
+) -> Forest:
+    """Fit a seeded random forest; medians come from the training rows only."""
     medians = column_medians(train, list(features))
-    return anomaly_estimator(medians, features, label, **params).fit(train)
+    return fit_forest(train, medians, label, num_trees, max_depth, seed)
 
 
-def score_readings(model: PipelineModel, df: DataFrame) -> DataFrame:
+def score_readings(model: Forest, df: DataFrame) -> DataFrame:
     """``df`` plus an int ``prediction`` column."""
-    drop = ["features", "_label", "rawPrediction", "probability", "_prediction"]
-    scored = model.transform(df)
-    out = scored.withColumn("prediction", F.col("_prediction").cast("int"))
-    return out.drop(*[c for c in drop if c in out.columns], *[f"{c}_f" for c in FEATURES if f"{c}_f" in out.columns])
+    return df.withColumn("prediction", model.prediction())
 
 
 def confusion_matrix(predictions: DataFrame, label: str = LABEL, classes=(0, 1)) -> DataFrame:

@@ -5,11 +5,11 @@ from __future__ import annotations
 import time
 import uuid
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millwright.operators import ml
+from millwright.operators.forest import Forest
 from millwright.plans.etl import write_table
 from millwright.session import run_dir, stable_dir
 from millwright.sources import storage
@@ -21,7 +21,7 @@ _COMMITTED = "committed-"
 def model_root(spark: SparkSession, data_dir: str) -> str:
     """Folder holding every saved version of the model trained on this folder's readings."""
     source = storage.fingerprint(spark, table_path(data_dir, "sensor_readings"))
-    return stable_dir(spark, "sensor_anomaly_model", source)
+    return stable_dir(spark, "sensor_anomaly_forest", source)
 
 
 def held_out_path(model_path: str) -> str:
@@ -29,11 +29,11 @@ def held_out_path(model_path: str) -> str:
     return f"{model_path}-held-out"
 
 
-def save_model(spark: SparkSession, model: PipelineModel, root: str, held_out: DataFrame) -> str:
+def save_model(spark: SparkSession, model: Forest, root: str, held_out: DataFrame) -> str:
     """Save a new model version with its held-out readings and commit it with a marker; returns its path."""
     name = f"model-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
     path = f"{root}/{name}"
-    model.write().save(path)
+    model.save(spark, path)
     write_table(held_out, held_out_path(path))
     storage.create_marker(spark, f"{root}/{_COMMITTED}{name}", path)
     return path
@@ -88,12 +88,12 @@ def run_evaluate_anomaly_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy of the latest saved model on its held-out readings, per machine and for the plant."""
     path = _trained_model_path(spark, data_dir)
     held_out = spark.read.parquet(held_out_path(path))
-    return ml.accuracy_by_machine(ml.score_readings(PipelineModel.load(path), held_out))
+    return ml.accuracy_by_machine(ml.score_readings(Forest.load(spark, path), held_out))
 
 
 def run_score_sensor_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every reading with the latest saved model, training one first if none exists."""
-    model = PipelineModel.load(_trained_model_path(spark, data_dir))
+    model = Forest.load(spark, _trained_model_path(spark, data_dir))
     readings = PlantTables(spark, data_dir).sensor_readings
     scored = ml.score_readings(model, readings)
     return scored.select("reading_id", "machine_id", "is_anomaly", "prediction")
