@@ -2,9 +2,10 @@
 
 Profiling (null counts, class balance, numeric summaries, correlation with
 the label) is plain aggregation. The model is a random forest (see
-``forest``) in which exact training medians stand for missing features. The train/test split is exact and stratified: rows of each
-class are ranked by a seeded hash with the distributed ranking, and the first
-ceil(0.2 n) of every class go to test, whatever the partitioning.
+``forest``) in which exact training medians stand for missing features. The
+train/test split is exact and stratified: rows of each class are in the order
+of a seeded hash, and the first ceil(0.2 n) of every class go to test, whatever
+the partitioning.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ FEATURES = ("temperature", "vibration", "pressure", "rpm", "power_kw")
 LABEL = "is_anomaly"
 SEED = 42
 TEST_FRACTION = 0.2
+#: The split counts rows by so many leading bits of their hash.
+HASH_BUCKET_BITS = 12
 NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 
 
@@ -80,18 +83,32 @@ def stratified_split(
     """
     labelled = df.filter(F.col(label).isNotNull())
     hashed = labelled.withColumn("_h", F.xxhash64(F.lit(seed), *[F.col(c) for c in df.columns]))
+    bucket = F.shiftright("_h", 64 - HASH_BUCKET_BITS)
+    sizes: dict = {}
+    for row in hashed.groupBy(label, bucket.alias("bucket")).count().orderBy(label, "bucket").collect():
+        sizes.setdefault(row[label], []).append((row["bucket"], row["count"]))
+    if not sizes:
+        return labelled.withColumn(split_col, F.lit("train"))
+    # Only in one bucket of a class does the order decide; all before it is test, all after it train.
+    border, left = F.lit(None).cast("long"), F.lit(None).cast("long")
+    for value, buckets in sizes.items():
+        quota = math.ceil(sum(count for _, count in buckets) * Decimal(str(test_fraction)))
+        for last, count in buckets:
+            if quota <= count:
+                break
+            quota -= count
+        border = F.when(F.col(label) == F.lit(value), F.lit(last)).otherwise(border)
+        left = F.when(F.col(label) == F.lit(value), F.lit(quota)).otherwise(left)
+    decided = hashed.where(bucket != border).withColumn(
+        split_col, F.when(bucket < border, "test").otherwise("train")
+    )
     ranked = rank_rows(
-        hashed,
+        hashed.where(bucket == border),
         [asc("_h"), *[asc(c) for c in df.columns]],
         partition_by=[label],
         row_number="_pos",
-        count="_class_rows",
-    )
-    quota = F.ceil(F.col("_class_rows") * F.lit(Decimal(str(test_fraction))))
-    tagged = ranked.withColumn(
-        split_col, F.when(F.col("_pos") <= quota, "test").otherwise("train")
-    )
-    return tagged.drop("_h", "_pos", "_class_rows")
+    ).withColumn(split_col, F.when(F.col("_pos") <= left, "test").otherwise("train"))
+    return decided.drop("_h").unionByName(ranked.drop("_h", "_pos"))
 
 
 def train_anomaly_model(

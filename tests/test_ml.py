@@ -6,9 +6,11 @@ import math
 
 import numpy as np
 import pyarrow.parquet as pq
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from millwright.operators import ml
+from millwright.operators.ranking import rank_rows
 from millwright.plans import ml as ml_jobs
 
 
@@ -22,6 +24,21 @@ def test_split_sizes_are_exact_and_partition_free(spark):
     assert sorted(a.collect()) == sorted(b.collect())
 
 
+def test_split_ranks_only_the_rows_near_the_border(spark, monkeypatch):
+    ranked = []
+
+    def counting(df, *args, **kwargs):
+        ranked.append(df.count())
+        return rank_rows(df, *args, **kwargs)
+
+    monkeypatch.setattr(ml, "rank_rows", counting)
+    df = spark.range(50_000).selectExpr("id as reading_id", "cast(id % 5 = 0 as int) as is_anomaly")
+    order = F.row_number().over(Window.partitionBy("is_anomaly").orderBy(F.xxhash64(F.lit(42), "reading_id", "is_anomaly")))
+    expected = df.withColumn("n", order).where("n <= if(is_anomaly = 1, 2000, 8000)").drop("n")
+    assert sorted(ml.stratified_split(df).where("split = 'test'").drop("split").collect()) == sorted(expected.collect())
+    assert sum(ranked) < 500
+
+
 def test_metrics_from_fixed_predictions(spark):
     rows = [(1, 1)] * 3 + [(1, 0)] + [(0, 0)] * 5 + [(0, 1)]
     preds = spark.createDataFrame(rows, "is_anomaly int, prediction int")
