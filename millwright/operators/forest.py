@@ -179,12 +179,15 @@ def class_counts(features: np.ndarray, splits: np.ndarray, width: int, seed: int
             # A row has to be drawn equally often at every level.
             random = np.random.Generator(np.random.SFC64([seed, TaskContext.get().partitionId(), number]))
             pairs = paired_bins(codes, width)
-            bins = [((codes >> (BIN_BITS * i)) & (2 * BINS - 2)) | (codes & 1) for i in range(width)]
+            bins = [(codes >> (BIN_BITS * i)) & (2 * BINS - 2) for i in range(width)]
+            steps = [bins[0] | (codes & 1), *[after - before for before, after in zip(bins, bins[1:])]]
             for find, tree in zip(finders, counts):
                 times = times_drawn(random, len(codes))
-                start = find(codes, pairs) * (2 * BINS)
-                for i in range(width):
-                    tree[i] += np.bincount(start + bins[i], times, cells)
+                cell = find(codes, pairs)
+                cell *= 2 * BINS
+                for feature, step in zip(tree, steps):
+                    cell += step
+                    feature += np.bincount(cell, times, cells)
         for number, tree in enumerate(counts):
             yield pa.RecordBatch.from_pydict({"tree": pa.array([number], pa.int32()), "counts": [tree.astype(np.int64).tobytes()]})
 

@@ -62,7 +62,8 @@ def train_and_evaluate(
     test = split.filter(F.col("split") == "test")
     model = ml.train_anomaly_model(train)
     save_model(spark, model, root, test)
-    predictions = ml.score_readings(model, test)
+    scored = ml.score_readings(model, test).select(ml.LABEL, "prediction")
+    predictions = write_table(scored, f"{work}/predictions")
     print(f"Accuracy on the held-out readings: {ml.model_accuracy(predictions):.4f}")
     write_table(ml.confusion_matrix(predictions).coalesce(1), f"{work}/confusion_matrix")
     return ml.classification_report(predictions)
